@@ -15,6 +15,20 @@ PREVIEW_BATCH = "20260115T000000Z"
 RANGE_START = dt.datetime(2026, 7, 1, 0, 0, tzinfo=dt.timezone.utc)
 RANGE_END = dt.datetime(2026, 7, 8, 0, 0, tzinfo=dt.timezone.utc)
 
+# DuckDB reference queries for the jobs below, used as tests.
+PROJECT_RENAME_SQL = """
+SELECT time, latitude, longitude, depth, mag, magType AS mag_type, nst, gap, dmin, rms, net, id,
+       updated, place, type, horizontalError AS horizontal_error, depthError AS depth_error,
+       magError AS mag_error, magNst AS mag_nst, status, locationSource AS location_source,
+       magSource AS mag_source
+FROM quake_raw
+"""
+
+FILTER_TIME_RANGE_SQL = f"""
+SELECT * FROM quake_raw
+WHERE time >= TIMESTAMPTZ '{RANGE_START.isoformat()}' AND time < TIMESTAMPTZ '{RANGE_END.isoformat()}'
+"""
+
 
 def _read(spark: SparkSession, root: str, name: str) -> DataFrame:
     ensure_utc(spark)

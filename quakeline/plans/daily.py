@@ -6,13 +6,22 @@ Each job reads ``quake_ods`` from ``root`` and returns one row per UTC date
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from quakeline.operators import marts, profiles
+from quakeline.operators import marts, profiles, transforms
 from quakeline.session import ensure_utc
 from quakeline.sources.tables import read_table
 
 
+# Default day of the one-day jobs below.
+REPORT_DAY = dt.date(2026, 7, 1)
+
+# DuckDB reference query of ``filter_day``, used as a test.
+FILTER_DAY_SQL = f"SELECT * FROM quake_ods WHERE CAST(timezone('UTC', time) AS DATE) = DATE '{REPORT_DAY}'"
+
+
 def _ods(spark: SparkSession, root: str) -> DataFrame:
     ensure_utc(spark)
     return read_table(spark, root, "quake_ods")
@@ -76,3 +85,8 @@ def daily_summary_latest_revision(spark: SparkSession, root: str) -> DataFrame:
 def duplicate_loads(spark: SparkSession, root: str) -> DataFrame:
     """Groups of identical operational rows left by retried appends."""
     return profiles.duplicate_loads(_ods(spark, root))
+
+
+def filter_day(spark: SparkSession, root: str, day: dt.date = REPORT_DAY) -> DataFrame:
+    """Operational rows whose origin time has UTC date ``day``; rows without a time drop out."""
+    return transforms.filter_day(_ods(spark, root), day)

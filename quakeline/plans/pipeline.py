@@ -18,7 +18,6 @@ Date and batch lists that reach the driver are bounded by the calendar
 from __future__ import annotations
 
 import datetime as dt
-import functools
 import logging
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -37,7 +36,6 @@ from quakeline.sources.warehouse import stage_table
 log = logging.getLogger(__name__)
 
 PREVIEW_ROWS = 5
-PREVIEW_BATCHES_PER_JOB = 64
 
 
 @dataclass
@@ -86,18 +84,24 @@ def distinct_values(df: DataFrame, column: str) -> list:
     return [r[0] for r in df.select(column).where(F.col(column).isNotNull()).distinct().collect()]
 
 
-def preview_batches(ods: L.PartitionedTable, batch_ids: list[str], n: int = PREVIEW_ROWS) -> None:
-    """Log at most ``n`` rows of each loaded batch, reading only a few files per batch.
+def preview_rows(rows: DataFrame, n: int = PREVIEW_ROWS, key: str = BATCH_ID) -> DataFrame:
+    """Up to ``n`` rows per ``key``, picked by ``n`` differently seeded hashes of the row.
 
-    Per-batch limits are unioned, a bounded number of batches per job, so a
-    bulk load of many batches costs a handful of small jobs.
+    Each pick is a ``max_by`` aggregate, so a task keeps ``n`` rows per key
+    before the shuffle, however many rows a key holds; nothing is collected
+    per group. Picks that land on the same row are merged.
     """
-    stored = ods.read()
-    for i in range(0, len(batch_ids), PREVIEW_BATCHES_PER_JOB):
-        chunk = batch_ids[i : i + PREVIEW_BATCHES_PER_JOB]
-        heads = [stored.where(F.col(BATCH_ID) == b).limit(n) for b in chunk]
-        for row in functools.reduce(DataFrame.unionByName, heads).collect():
-            log.info("preview %s: %s", row[BATCH_ID], row.asDict())
+    row = F.struct(*[F.col(f"`{c}`") for c in rows.columns])
+    picks = [F.max_by(row, F.hash(row, F.lit(seed))) for seed in range(n)]
+    chosen = rows.groupBy(key).agg(F.array_distinct(F.array(*picks)).alias("_rows"))
+    return chosen.select(F.explode("_rows").alias("_row")).select("_row.*")
+
+
+def preview_batches(ods: L.PartitionedTable, batch_ids: list[str], n: int = PREVIEW_ROWS) -> None:
+    """Log at most ``n`` stored rows of each loaded batch, in one small aggregation job."""
+    loaded = ods.read().where(F.col(BATCH_ID).isin(batch_ids))
+    for row in preview_rows(loaded, n).collect():
+        log.info("preview %s: %s", row[BATCH_ID], row.asDict())
 
 
 def load_batches(

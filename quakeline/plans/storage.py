@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from quakeline.operators import marts, runlog
 from quakeline.operators.transforms import to_ods_rows
 from quakeline.plans import pipeline as P
-from quakeline.schema import BATCH_ID
+from quakeline.schema import BATCH_ID, EVENT_DATE
 from quakeline.session import ensure_utc, new_run_dir
 from quakeline.sources import lake as L
 from quakeline.sources.tables import read_table
+from quakeline.sources import warehouse as W
 from quakeline.sources.warehouse import stage_table as hold_stage
 
 # Default parameters of the jobs below.
@@ -106,6 +107,16 @@ FROM after WHERE CAST(timezone('UTC', time) AS DATE) IN (SELECT d FROM affected
 GROUP BY 1
 """
 
+WAREHOUSE_SCAN_SQL = "SELECT * FROM quake_ods"
+
+PUBLISH_MARTS_SQL = """
+SELECT 'count' AS mart, date, event_count, CAST(NULL AS DOUBLE) AS avg_mag FROM count_mart
+UNION ALL
+SELECT 'avg' AS mart, date, CAST(NULL AS BIGINT) AS event_count, avg_mag FROM avg_mart
+"""
+
+EXPORT_ODS_SQL = "SELECT * FROM quake_ods"
+
 RETRY_FAILED_BATCHES_SQL = """
 WITH l AS (
   SELECT * FROM (
@@ -233,3 +244,51 @@ def retry_failed_batches(spark: SparkSession, root: str) -> DataFrame:
                                     read_table(spark, root, "batch_runs").schema, ["stage"]).create()
     runs_layer.append(read_table(spark, root, "batch_runs"))
     return P.retry_pending(lake, read_table(spark, root, "quake_raw"), runs_layer)
+
+
+def warehouse_scan(spark: SparkSession, root: str, splits: int = 8) -> DataFrame:
+    """Store the operational table, then scan it as range reads over ``event_date``.
+
+    Rows with a NULL ``event_date`` come with the first range; each range
+    prunes to its own date folders.
+    """
+    lake = _start(spark, "warehouse_scan").seed(ods=read_table(spark, root, "quake_ods"))
+    return W.split_scan(spark, lake.ods.name, EVENT_DATE, splits)
+
+
+def jdbc_options(spark: SparkSession) -> tuple[str, dict[str, str]]:
+    """Connection URL and options from ``spark.quakeline.jdbc.*`` session settings."""
+    prefix = "spark.quakeline.jdbc."
+    url = spark.conf.get(prefix + "url", None)
+    if not url:
+        raise ValueError("set spark.quakeline.jdbc.url (and .user, .password, .driver) to publish")
+    options = {}
+    for key in ("user", "password", "driver"):
+        value = spark.conf.get(prefix + key, None)
+        if value is not None:
+            options[key] = value
+    return url, options
+
+
+def publish_marts_jdbc(spark: SparkSession, root: str, count_table: str = "dm.fct_count_day_earthquake",
+                       avg_table: str = "dm.fct_avg_day_earthquake") -> DataFrame:
+    """Overwrite both database marts whole with the stored marts; read the two targets back."""
+    ensure_utc(spark)
+    url, options = jdbc_options(spark)
+    W.jdbc_replace(read_table(spark, root, "count_mart").select("date", "event_count"), url, count_table, **options)
+    W.jdbc_replace(read_table(spark, root, "avg_mart").select("date", "avg_mag"), url, avg_table, **options)
+    counts = W.jdbc_read(spark, url, count_table, **options)
+    avgs = W.jdbc_read(spark, url, avg_table, **options)
+    return counts.select(
+        F.lit("count").alias("mart"), "date", F.col("event_count").cast("bigint"), F.lit(None).cast("double").alias("avg_mag")
+    ).unionByName(
+        avgs.select(F.lit("avg").alias("mart"), "date", F.lit(None).cast("bigint").alias("event_count"), "avg_mag")
+    )
+
+
+def export_ods_jdbc(spark: SparkSession, root: str, table: str = "ods.fct_earthquake") -> DataFrame:
+    """Append every operational row to a database table by name; read the target back."""
+    ensure_utc(spark)
+    url, options = jdbc_options(spark)
+    W.jdbc_append(read_table(spark, root, "quake_ods"), url, table, **options)
+    return W.jdbc_read(spark, url, table, **options)

@@ -44,18 +44,48 @@ from quakeline.schema import (
 OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 
 
+COALESCE = "spark.sql.adaptive.coalescePartitions.enabled"
+
+
+@contextmanager
+def session_conf(spark: SparkSession, **settings: str):
+    """Temporarily change session settings (dots written as ``__``)."""
+    keys = {k.replace("__", "."): v for k, v in settings.items()}
+    before = {k: spark.conf.get(k, None) for k in keys}
+    for k, v in keys.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
 @contextmanager
 def overwrite_mode(spark: SparkSession, mode: str):
     """Temporarily set the session's partition overwrite mode.
 
     ``insertInto`` honours only the session setting, not a writer option.
     """
-    before = spark.conf.get(OVERWRITE_MODE, "static")
-    spark.conf.set(OVERWRITE_MODE, mode)
-    try:
+    with session_conf(spark, **{OVERWRITE_MODE.replace(".", "__"): mode}):
+        yield
+
+
+@contextmanager
+def partitioned_write(spark: SparkSession, mode: str = "dynamic"):
+    """Settings for a write rebalanced on its partition columns.
+
+    The rebalance shuffle sends each partition value to one task (adaptive
+    execution still splits a skewed value over several), so each output
+    partition gets about one file. Coalescing of small shuffle partitions is
+    off for the write: merged into one task, a write of many small
+    partitions would create every file in sequence.
+    """
+    with session_conf(spark, **{OVERWRITE_MODE.replace(".", "__"): mode, COALESCE.replace(".", "__"): "false"}):
         yield
-    finally:
-        spark.conf.set(OVERWRITE_MODE, before)
 
 
 def _sql_literal(value) -> str:
@@ -144,7 +174,8 @@ class PartitionedTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows; existing rows stay, nothing is deduplicated."""
-        self._aligned(rows).write.insertInto(self.name, overwrite=False)
+        with partitioned_write(self.spark):
+            self._aligned(rows).hint("rebalance", *self.partition_cols).write.insertInto(self.name, overwrite=False)
 
     def overwrite_partitions(self, rows: DataFrame, replace: dict[str, Iterable] | None = None) -> None:
         """Replace the partitions present in ``rows``; keep all others.
@@ -159,7 +190,7 @@ class PartitionedTable:
             new_parts = aligned.select(*self.partition_cols).distinct()
             old_parts = self.partitions(replace)
             stale = [tuple(r) for r in old_parts.join(new_parts, list(self.partition_cols), "left_anti").collect()]
-        with overwrite_mode(self.spark, "dynamic"):
+        with partitioned_write(self.spark):
             aligned.hint("rebalance", *self.partition_cols).write.insertInto(self.name, overwrite=True)
         for values in stale:
             self._empty_partition(values)
@@ -241,6 +272,11 @@ class ObjectStore:
 
 def write_object_store(raw: DataFrame, uri: str, store: ObjectStore) -> None:
     """Write raw rows to a store path partitioned by batch, replacing the batches present."""
+    with partitioned_write(raw.sparkSession):
+        _write_store(raw, uri, store)
+
+
+def _write_store(raw: DataFrame, uri: str, store: ObjectStore) -> None:
     (
         raw.hint("rebalance", BATCH_ID)
         .write.mode("overwrite")
