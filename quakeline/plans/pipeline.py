@@ -25,7 +25,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quakeline.functions.columns import to_date, utc_date
+from quakeline.functions.columns import to_date, utc_date, utc_day_bounds
 from quakeline.operators import marts, runlog
 from quakeline.operators.transforms import filter_day, to_ods_rows
 from quakeline.schema import BATCH_ID, EVENT_DATE
@@ -130,17 +130,47 @@ def load_batches(
 
 
 def dates_of_batches(lake: Lake, batch_ids: list[str]) -> list[dt.date]:
-    """UTC dates the stored operational rows of these batches fall on, from partition metadata."""
+    """UTC dates of ``time`` of the stored operational rows of these batches.
+
+    The scan is pruned to the batches' partitions; only the distinct dates
+    (bounded by the calendar) reach the driver. Dates come from ``time``, not
+    from the stored ``event_date``, so rows stored with a missing or stale
+    ``event_date`` still mark their day as affected.
+    """
     if not batch_ids:
         return []
-    parts = lake.ods.partitions({BATCH_ID: batch_ids})
-    return sorted(distinct_values(parts, EVENT_DATE))
+    rows = lake.ods.read().where(F.col(BATCH_ID).isin(batch_ids))
+    return sorted(distinct_values(rows.select(utc_date("time").alias("d")), "d"))
+
+
+def date_runs(dates: Iterable[dt.date]) -> list[tuple[dt.date, dt.date]]:
+    """Merge dates into runs of consecutive days, as ``(first, last)`` pairs."""
+    runs: list[list[dt.date]] = []
+    for d in sorted(set(dates)):
+        if runs and d - runs[-1][1] == dt.timedelta(days=1):
+            runs[-1][1] = d
+        else:
+            runs.append([d, d])
+    return [(a, b) for a, b in runs]
+
+
+def on_utc_dates(dates: Iterable[dt.date], column: str = "time"):
+    """Predicate: the UTC date of ``column`` is one of ``dates``.
+
+    Written as literal half-open instant ranges, one per run of consecutive
+    days, so the Parquet reader can skip row groups by their ``time`` bounds.
+    """
+    cond = F.lit(False)
+    for first, last in date_runs(dates):
+        start, _ = utc_day_bounds(first)
+        _, end = utc_day_bounds(last)
+        cond = cond | ((F.col(column) >= F.lit(start)) & (F.col(column) < F.lit(end)))
+    return cond
 
 
-def stage_for_dates(ods: DataFrame, dates: list[dt.date], pruned: bool = True) -> DataFrame:
-    """Both mart measures for the given dates, from one scan of only those dates' partitions."""
-    rows = ods.where(F.col(EVENT_DATE).isin(dates)) if pruned else ods.where(utc_date("time").isin(dates))
-    return marts.daily_summary(rows)
+def stage_for_dates(ods: DataFrame, dates: list[dt.date]) -> DataFrame:
+    """Both mart measures for the given UTC dates of ``time``, from one scan."""
+    return marts.daily_summary(ods.where(on_utc_dates(dates)))
 
 
 def publish_stage(lake: Lake, stage: DataFrame) -> DataFrame:
