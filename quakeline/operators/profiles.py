@@ -31,6 +31,13 @@ SELECT {_UTC_DATE} AS date, type, count(*) AS event_count
 FROM quake_ods WHERE time IS NOT NULL GROUP BY 1, 2
 """
 
+DAILY_MAGNITUDE_BANDS_SQL = f"""
+SELECT {_UTC_DATE} AS date, count(*) AS rows, max(mag) AS max_mag,
+       count(*) FILTER (WHERE mag >= 2.5) AS felt_rows,
+       count(*) FILTER (WHERE mag >= 4.5) AS significant_rows
+FROM quake_ods WHERE time IS NOT NULL GROUP BY 1
+"""
+
 DAILY_COUNT_BY_NETWORK_SQL = f"""
 SELECT date, net, event_count, event_count / sum(event_count) OVER (PARTITION BY date) AS share
 FROM (SELECT {_UTC_DATE} AS date, net, count(*) AS event_count
@@ -127,6 +134,24 @@ def daily_count_by_type(ods: DataFrame) -> DataFrame:
     return _dated(ods).groupBy("date", "type").agg(F.count(F.lit(1)).alias("event_count"))
 
 
+# Magnitude thresholds of the feed's own summaries: felt (2.5+) and significant (4.5+).
+FELT_MAG = 2.5
+SIGNIFICANT_MAG = 4.5
+
+
+def daily_magnitude_bands(ods: DataFrame) -> DataFrame:
+    """Per UTC date: rows, largest magnitude, and rows in the felt and significant bands.
+
+    Counted over every stored row, as the marts count; rows with NULL
+    magnitude count in ``rows`` only.
+    """
+    return _dated(ods).groupBy("date").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.max("mag").alias("max_mag"),
+        F.count(F.when(F.col("mag") >= FELT_MAG, F.lit(1))).alias("felt_rows"),
+        F.count(F.when(F.col("mag") >= SIGNIFICANT_MAG, F.lit(1))).alias("significant_rows"),
+    )
+
 def daily_count_by_network(ods: DataFrame) -> DataFrame:
     """Rows per UTC date and network, with the network's share of the date's rows.
 

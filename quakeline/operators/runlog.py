@@ -30,6 +30,15 @@ SELECT * FROM quake_raw WHERE batch_id IN (
   SELECT batch_id FROM ({_LATEST_SQL}) WHERE stage = 'land' AND state = 'success')
 """
 
+BATCH_FRESHNESS_SQL = """
+SELECT batch_id, stage, min(window_end) AS window_end,
+       count(*) FILTER (WHERE try_number >= 1) AS tries,
+       min(ended_at) FILTER (WHERE state = 'success') AS first_success_at,
+       (epoch_us(min(ended_at) FILTER (WHERE state = 'success')) - epoch_us(min(window_end))) / 1000000.0
+         AS lag_seconds
+FROM batch_runs GROUP BY 1, 2
+"""
+
 
 def latest_tries(runs: DataFrame) -> DataFrame:
     """Per (stage, batch_id): the latest try (greatest try_number, then run_id) and the number of tries.
@@ -127,3 +136,21 @@ def window_coverage_gaps(runs: DataFrame, stage: str = "land") -> DataFrame:
         .where(F.col("period_end") > F.col("period_start"))
         .select("kind", "period_start", "period_end")
     )
+
+
+def batch_freshness(runs: DataFrame) -> DataFrame:
+    """Per (batch_id, stage): tries run, end of the first successful try, and its lag behind the window end.
+
+    ``tries`` counts tries that ran (try 0 marks a stage skipped because an
+    upstream stage failed). ``lag_seconds`` is NULL while the stage has no
+    success. One partial aggregation per task, then a shuffle by key; the
+    run log grows with the calendar, not with the events.
+    """
+    success_end = F.min(F.when(F.col("state") == "success", F.col("ended_at")))
+    out = runs.groupBy(BATCH_ID, "stage").agg(
+        F.min("window_end").alias("window_end"),
+        F.count(F.when(F.col("try_number") >= 1, F.lit(1))).alias("tries"),
+        success_end.alias("first_success_at"),
+    )
+    lag = (F.unix_micros("first_success_at") - F.unix_micros("window_end")) / F.lit(1_000_000.0)
+    return out.withColumn("lag_seconds", lag)

@@ -60,6 +60,10 @@ def latest_batch_state(spark: SparkSession, root: str) -> DataFrame:
     return runlog.latest_batch_state(_read(spark, root, "batch_runs"))
 
 
+def batch_freshness(spark: SparkSession, root: str) -> DataFrame:
+    """Per batch and stage: tries, first successful end and its lag behind the window end."""
+    return runlog.batch_freshness(_read(spark, root, "batch_runs"))
+
 def ready_batches(spark: SparkSession, root: str) -> DataFrame:
     """Raw rows of batches whose landing finished successfully."""
     return runlog.ready_batches(_read(spark, root, "quake_raw"), _read(spark, root, "batch_runs"))

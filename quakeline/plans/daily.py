@@ -47,6 +47,10 @@ def daily_count_by_type(spark: SparkSession, root: str) -> DataFrame:
     return profiles.daily_count_by_type(_ods(spark, root))
 
 
+def daily_magnitude_bands(spark: SparkSession, root: str) -> DataFrame:
+    """Largest magnitude and rows in the felt and significant bands per date."""
+    return profiles.daily_magnitude_bands(_ods(spark, root))
+
 def daily_count_by_network(spark: SparkSession, root: str) -> DataFrame:
     """Counts per date and contributing network, with each network's share of the day."""
     return profiles.daily_count_by_network(_ods(spark, root))

@@ -20,6 +20,7 @@ REPORTS = [
     (daily.daily_avg_mag, marts.DAILY_AVG_MAG_SQL),
     (daily.daily_event_summary, marts.DAILY_EVENT_SUMMARY_SQL),
     (daily.daily_count_by_type, profiles.DAILY_COUNT_BY_TYPE_SQL),
+    (daily.daily_magnitude_bands, profiles.DAILY_MAGNITUDE_BANDS_SQL),
     (daily.daily_count_by_network, profiles.DAILY_COUNT_BY_NETWORK_SQL),
     (daily.daily_avg_mag_by_mag_type, profiles.DAILY_AVG_MAG_BY_MAG_TYPE_SQL),
     (daily.daily_distinct_events, profiles.DAILY_DISTINCT_EVENTS_SQL),
@@ -32,6 +33,7 @@ REPORTS = [
     (batches.late_rows_by_batch, profiles.LATE_ROWS_BY_BATCH_SQL),
     (batches.dates_touched_by_batches, profiles.DATES_TOUCHED_BY_BATCHES_SQL),
     (batches.latest_batch_state, runlog.LATEST_BATCH_STATE_SQL),
+    (batches.batch_freshness, runlog.BATCH_FRESHNESS_SQL),
     (batches.ready_batches, runlog.READY_BATCHES_SQL),
     (batches.project_rename, batches.PROJECT_RENAME_SQL),
     (batches.filter_time_range, batches.FILTER_TIME_RANGE_SQL),
