@@ -234,9 +234,19 @@ def latest_event_revisions(ods: DataFrame, id_col: str = "id") -> DataFrame:
     return latest.select([F.col(id_col) if c == id_col else F.col(f"_row.`{c}`") for c in ods.columns])
 
 
+# Leading fields of the current-revision order, through ``mag``: rows that tie on
+# all of them share ``time`` and ``mag``, so the daily summary needs no others.
+_SUMMARY_ORDER_COLUMNS = ["updated", BATCH_ID, "time", "latitude", "longitude", "depth", "mag"]
+
+
 def daily_summary_latest_revision(ods: DataFrame) -> DataFrame:
-    """Daily count and mean magnitude over the current revision of each event."""
-    return daily_summary(latest_event_revisions(ods))
+    """Daily count and mean magnitude over the current revision of each event.
+
+    Only the id and the leading order fields go through the shuffle by id,
+    about a third of the row, and the choice of ``time`` and ``mag`` is the
+    same as over whole rows.
+    """
+    return daily_summary(latest_event_revisions(ods.select("id", *_SUMMARY_ORDER_COLUMNS)))
 
 
 def duplicate_loads(ods: DataFrame) -> DataFrame:
