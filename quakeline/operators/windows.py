@@ -9,7 +9,8 @@ Tagging events with windows is a range join. It is planned as an equi join
 on the UTC dates a window touches (at most three per 24-hour window) with
 the time range as a residual filter, so Spark uses a hash join instead of a
 nested loop. The window table has one row per run date, so its size is
-bounded by the date range, never by the events, and it is broadcast.
+bounded by the date range, never by the events. It is broadcast after a
+row-count check, and joined by a shuffle beyond it.
 """
 
 from __future__ import annotations
@@ -93,6 +94,24 @@ def schedule_windows(
     )
 
 
+# Most rows a window table may have to be broadcast: a century of daily windows,
+# each touching up to three UTC dates.
+BROADCAST_MAX_ROWS = 120_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """``df`` marked for broadcast if it has at most ``max_rows`` rows, else unchanged.
+
+    ``max_rows`` defaults to ``BROADCAST_MAX_ROWS``. The check reads at most ``max_rows + 1`` rows. A larger table is left to
+    the planner, which shuffles both sides; adaptive execution splits any
+    date that holds too many events.
+    """
+    max_rows = BROADCAST_MAX_ROWS if max_rows is None else max_rows
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
+
+
 def _window_days(windows: DataFrame) -> DataFrame:
     """Windows exploded to the UTC dates they touch, the equi-join key of the range join."""
     return windows.withColumn(
@@ -116,7 +135,7 @@ def assign_windows(
     keep = [c for c in events.columns if c != BATCH_ID]
     win_cols = [c for c in windows.columns]
     tagged = events.select(*[F.col(f"`{c}`") for c in keep], utc_date(time_col).alias("_day")).join(
-        F.broadcast(_window_days(windows)), on="_day", how="inner"
+        bounded_broadcast(_window_days(windows)), on="_day", how="inner"
     )
     return tagged.where(_contains(F.col(time_col), closed)).select(
         *[F.col(f"`{c}`") for c in keep], *win_cols
@@ -151,7 +170,7 @@ def sequential_catchup(events: DataFrame, windows: DataFrame, closed: bool = Tru
         "run_date", "window_start", "window_end"), closed)
     dated = copies.withColumn("date", utc_date("time"))
     kept = dated.join(
-        F.broadcast(last_run),
+        bounded_broadcast(last_run),
         (dated["date"] == last_run["mart_day"]) & (dated["run_date"] <= last_run["last_run"]),
         "inner",
     )

@@ -55,3 +55,15 @@ def test_window_join_is_an_equi_join(spark):
     plan = windows.assign_feed_windows(events, win)._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoopJoin" not in plan
     assert "BroadcastHashJoin" in plan
+
+
+def test_window_join_beyond_the_broadcast_bound_gives_the_same_rows(spark, monkeypatch):
+    events = spark.createDataFrame(
+        [("a", dt.datetime(2026, 3, 28, 23, 30)), ("b", dt.datetime(2026, 3, 29, 22, 0)), ("c", None)],
+        "id string, time timestamp",
+    )
+    wins = windows.schedule_windows(spark, dt.date(2026, 3, 28), dt.date(2026, 3, 31))
+    small = sorted(tuple(r) for r in windows.assign_windows(events, wins).collect())
+    monkeypatch.setattr(windows, "BROADCAST_MAX_ROWS", 1)
+    assert windows.bounded_broadcast(wins, 1) is wins
+    assert sorted(tuple(r) for r in windows.assign_windows(events, wins).collect()) == small
