@@ -24,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quakeline.llm.components import connected_components
@@ -165,12 +165,34 @@ def _profiles(texts: DataFrame, words: int, percent: int, frequent: np.ndarray)
 
 def _neighbourhoods(profiles: DataFrame, classes: DataFrame) -> DataFrame:
     """``(rep, size, hood)`` for each distinct set that shares a key with another one."""
-    keys = profiles.where("id is not null").select(F.col("id").alias("rep"), F.explode("keys").alias("key"))
-    shared = keys.groupBy("key").agg(F.min("rep").alias("root"), F.max("rep").alias("top")).where("root < top").drop("top")
-    edges = keys.join(shared, "key").where("rep <> root").select(F.col("rep").alias("a"), F.col("root").alias("b"))
+    keys = profiles.where("id is not null").select(F.explode("keys").alias("key"), F.col("id").alias("rep"))
+    chains = settle(
+        keys.repartitionByRange("key", "rep").sortWithinPartitions("key", "rep").mapInArrow(_chain, "key long, a long, b long"), "key_links"
+    )
+    ends = chains.where("key is not null")  # two rows per partition
+    across = ends.select("a", F.lag("a").over(Window.partitionBy("key").orderBy("a")).alias("b")).where("b is not null")
+    edges = chains.where("key is null").select("a", "b").unionByName(across)
     return connected_components(edges).toDF("rep", "hood").join(classes.select("rep", "size"), "rep")
 
 
+def _chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Link neighbours with equal keys in a sorted partition; then give its first and last row.
+
+    A key with very many texts may span partitions: those rows link the parts of its chain.
+    """
+    first = last = np.zeros((2, 0), np.int64)
+    for batch in batches:
+        rows = np.concatenate([last, np.array([batch.column(0).to_numpy(), batch.column(1).to_numpy()])], axis=1)
+        if not first.size:
+            first = rows[:, :1]
+        link = (rows[0, 1:] == rows[0, :-1]) & (rows[1, 1:] != rows[1, :-1])
+        a, b = rows[1, 1:][link], rows[1, :-1][link]
+        yield pa.RecordBatch.from_pydict({"key": pa.nulls(len(a), pa.int64()), "a": a, "b": b})
+        last = rows[:, -1:]
+    ends = np.concatenate([first, last], axis=1)
+    yield pa.RecordBatch.from_pydict({"key": ends[0], "a": ends[1], "b": ends[1]})
+
+
 def _links(texts: DataFrame, hoods: DataFrame, words: int, percent: int, cell_shingles: int) -> DataFrame:
     """Links that connect, within each neighbourhood, exactly the texts that similar ones connect."""
     hoods = settle(hoods.distinct(), "hoods")
