@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
@@ -25,8 +26,8 @@ from quakeline.llm.scratch import settle
 from quakeline.sources.tables import read_table
 
 CAPACITY = 2048
-#: Tokenized words that a Python worker remembers.
-KNOWN_WORDS = 500_000
+#: Words as written, and words without case and closing marks, that a Python worker remembers.
+KNOWN_WORDS, KNOWN_STEMS = 300_000, 1_000_000
 #: Pieces of one length that are ranked in one window.
 RANKED = 200_000
 
@@ -123,58 +124,71 @@ def plan(counts: dict[int, int], capacity: int) -> dict[str, np.ndarray]:
     return dict(zip(("length", "rank", "times", "sequence", "offset"), columns, strict=True))
 
 
-@lru_cache(1)
-def _tokenizer(path: str) -> tuple:
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    from tokenizers import Tokenizer
+class WordTokenizer(dict):
+    """Token ids by word, for a tokenizer that ignores case and white space.
 
-    return Tokenizer.from_file(path), {}
+    No token spans a space or a line feed, or a letter and a mark after it. So every distinct
+    word is tokenized once, without regard to case and closing marks.
+    """
 
+    MARKS = ".,;:!?%$&*#"
 
-def token_bytes(texts: list[str], path: str) -> Iterator[bytes]:
-    """Ids of each text as little-endian 32-bit integers.
+    def __init__(self, path: str) -> None:
+        from tokenizers import Tokenizer
 
-    No token spans a space or a line feed, so each distinct word is tokenized once.
-    """
-    tokenizer, known = _tokenizer(path)
-    if len(known) > KNOWN_WORDS:
-        known.clear()
-    split = [text.replace("\n", " ").split(" ") for text in texts]
-    if new := list({word for words in split for word in words}.difference(known)):
-        for word, found in zip(new, tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
-            known[word] = np.array(found.ids, "<u4").tobytes()
-    for words in split:
-        yield b"".join(map(known.__getitem__, words))
-
-
-def _groups(column: pa.Array, chars: int = 2_000_000) -> Iterator[list[str]]:
-    """Texts of a column in groups of about ``chars`` characters, null as empty."""
-    group, size = [], 0
-    for value in column:
-        group.append(value.as_py() or "")
-        size += len(group[-1])
-        if size >= chars:
-            yield group
-            group, size = [], 0
-    yield group
+        self.tokenizer = Tokenizer.from_file(path)
+        self.stems: dict[str, bytes] = {}
+
+    def encode(self, text: str) -> bytes:
+        """Ids of a text as 32-bit integers."""
+        for held, most in ((self, KNOWN_WORDS), (self.stems, KNOWN_STEMS)):
+            if len(held) > most:
+                held.clear()
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+
+    def __missing__(self, word: str) -> bytes:
+        stem = word.rstrip(self.MARKS)
+        lower = stem.lower()
+        # special tokens are read as written, and a final capital sigma has two lower-case forms
+        if not lower[-1:].isalpha() or "<" in word or "Σ" in word:
+            ids = self._tokenized(word)
+        else:
+            ids = self._stem(lower)
+            if len(stem) < len(word):
+                ids += self._stem(word[len(stem) :])
+        self[word] = ids
+        return ids
+
+    def _stem(self, part: str) -> bytes:
+        ids = self.stems.get(part)
+        if ids is None:
+            ids = self.stems[part] = self._tokenized(part)
+        return ids
+
+    def _tokenized(self, part: str) -> bytes:
+        return array("I", self.tokenizer.encode(part, add_special_tokens=False).ids).tobytes()
+
+
+@lru_cache(1)
+def word_tokenizer(path: str) -> WordTokenizer:
+    """The tokenizer of a file, loaded once in a Python process."""
+    return WordTokenizer(path)
 
 
 def _pieces(texts: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
     end, width = np.array([end_id], "<u4").tobytes(), 4 * capacity
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer = word_tokenizer(tokenizer_file)
         for batch in batches:
             rows: list[tuple[int, int, int, int]] = []
             of: list[int] = []
-            n = 0
-            for group in _groups(batch.column(1)):
-                for ids in token_bytes(group, tokenizer_file):
-                    ids += end
-                    for k, at in enumerate(range(0, len(ids), width)):
-                        part = ids[at : at + width]
-                        rows.append((k, at // 4, len(part) // 4, zlib.crc32(part)))
-                        of.append(n)
-                    n += 1
+            for n, text in enumerate(batch.column(1)):
+                ids = tokenizer.encode(text.as_py() or "") + end
+                for k, at in enumerate(range(0, len(ids), width)):
+                    part = ids[at : at + width]
+                    rows.append((k, at // 4, len(part) // 4, zlib.crc32(part)))
+                    of.append(n)
             piece, start, length, crc = np.array(rows, np.int64).reshape(-1, 4).T
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(of, pa.int64())), pa.array(piece, pa.int32()), *map(pa.array, (start, length, crc))],

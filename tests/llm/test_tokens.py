@@ -8,7 +8,7 @@ import pytest
 
 from quakeline.llm import packing, piece_codec
 
-PIECES = ["a", "the", " ", "  ", "\n", "\t", "é", "梦", "😀", "ing", "▁", "1", "'s", "<s>", "<|endoftext|>", "\u3000", "\r", "\u0301", "Σ", "\x1c"]
+PIECES = ["a", "the", " ", "  ", "\n", "\t", "é", "梦", "😀", "ing", "▁", "1", "'s", "<s>", "<|endoftext|>", "\u3000", "\r", "\u0301", "Σ", "\x1c", "İ", "É", "The", ".", ",", "!!", "ά", "<|EndOfText|>"]
 
 
 def made_up_texts(n, seed=0):
@@ -27,6 +27,12 @@ def test_pieces_equal_those_of_the_library(folder):
         assert codec.encode(text) == codec.model.encode(text), repr(text)
 
 
+def test_words_once_tokenized_equal_whole_texts(folder):
+    words = packing.WordTokenizer(f"{folder}/word_bpe_49k.json")
+    for text in made_up_texts(5000, 2):
+        assert np.frombuffer(words.encode(text), np.uint32).tolist() == words.tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 def test_encoded_texts_and_digests(spark, folder):
     import sentencepiece
 
