@@ -14,6 +14,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -23,11 +24,16 @@ from quakeline.sources.tables import read_table
 
 SPACE = "▁"
 #: Encoded words that a Python worker remembers.
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 900_000
 
 
-class PieceCodec:
-    """Encoder and decoder for one model file, equal to the sentencepiece library's."""
+class PieceCodec(dict):
+    """Encoder and decoder for one model file, equal to the sentencepiece library's.
+
+    Holds the ids of the words met so far, so that each distinct word is encoded once.
+    """
+
+    MARKS = ".,"
 
     def __init__(self, model_file: str) -> None:
         import ahocorasick
@@ -42,15 +48,15 @@ class PieceCodec:
         self.chars = {c for piece in self.ids for c in piece}
         # merges never cross a boundary that no piece contains: before a space mark that follows
         # another character, and around a character outside all pieces
-        if any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self.ids):
+        if "\n" in self.chars or any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self.ids):
             raise ValueError("the model has pieces that span words")
+        self.marks_apart = not any(re.search(r"[^\W\d_][.,]", piece) for piece in self.ids)
         self.compatible = lru_cache(1 << 18)(self._compatible)
         self.automaton = ahocorasick.Automaton()
         for piece in self.ids:
             if self.merged(piece) == [piece]:
                 self.automaton.add_word(piece, len(piece))
         self.automaton.make_automaton()
-        self.known: dict[str, tuple[int, ...]] = {}
 
     def merged(self, text: str) -> list[str]:
         """Pieces that the merges make of a short text: best score first, then leftmost."""
@@ -96,31 +102,36 @@ class PieceCodec:
                     raise ValueError(f"no encoding of {run!r}")
                 ends.pop()
 
-    def encode_word(self, word: str) -> tuple[int, ...]:
-        """Ids of a word; a character outside all pieces becomes its UTF-8 bytes."""
+    def __missing__(self, word: str) -> tuple[int, ...]:
+        stem = word.rstrip(self.MARKS) if self.marks_apart else word
+        if len(stem) < len(word) and stem[-1:].isalpha():
+            ids = self[stem] + self[word[len(stem) :]]
+        elif self.chars.issuperset(word):
+            ids = tuple([self.ids[piece] for piece in self.encode_run(word)])
+        else:
+            ids = self._with_unknown(word)
+        self[word] = ids
+        return ids
+
+    def _with_unknown(self, word: str) -> tuple[int, ...]:
+        """Ids of a word in which a character outside all pieces becomes its UTF-8 bytes."""
         out: list[int] = []
         start = 0
-        for i, c in enumerate(word):
+        for i, c in enumerate(word + "\n"):
             if c not in self.chars:
                 if start < i:
-                    out += [self.ids[p] for p in self.encode_run(word[start:i])]
-                out += [self.bytes[b] for b in c.encode()]
+                    out += [self.ids[piece] for piece in self.encode_run(word[start:i])]
+                if i < len(word):
+                    out += [self.bytes[b] for b in c.encode()]
                 start = i + 1
-        if start < len(word):
-            out += [self.ids[p] for p in self.encode_run(word[start:])]
         return tuple(out)
 
     def encode(self, text: str) -> list[int]:
         """Ids of a text, without begin and end marks."""
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        known, out = self.known, []
-        for word in WORD.findall(SPACE + text.replace(" ", SPACE)) if text else []:
-            ids = known.get(word)
-            if ids is None:
-                ids = known[word] = self.encode_word(word)
-            out += ids
-        return out
+        if len(self) > KNOWN_WORDS:
+            self.clear()
+        words = WORD.findall(SPACE + text.replace(" ", SPACE)) if text else []
+        return list(chain.from_iterable(map(self.__getitem__, words)))
 
     def decode(self, ids: list[int]) -> str:
         return self.model.decode(ids)
