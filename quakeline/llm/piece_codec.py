@@ -50,7 +50,7 @@ class PieceCodec(dict):
         # another character, and around a character outside all pieces
         if "\n" in self.chars or any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self.ids):
             raise ValueError("the model has pieces that span words")
-        self.marks_apart = not any(re.search(r"[^\W\d_][.,]", piece) for piece in self.ids)
+        self.marks_apart = not any(a.isalpha() and b in self.MARKS for piece in self.ids for a, b in zip(piece, piece[1:], strict=False))
         self.compatible = lru_cache(1 << 18)(self._compatible)
         self.automaton = ahocorasick.Automaton()
         for piece in self.ids:
