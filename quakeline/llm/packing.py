@@ -27,7 +27,7 @@ from quakeline.sources.tables import read_table
 
 CAPACITY = 2048
 #: Words as written, and words without case and closing marks, that a Python worker remembers.
-KNOWN_WORDS, KNOWN_STEMS = 300_000, 1_000_000
+KNOWN_WORDS, KNOWN_STEMS = 800_000, 1_000_000
 #: Pieces of one length that are ranked in one window.
 RANKED = 200_000
 
@@ -141,9 +141,10 @@ class WordTokenizer(dict):
 
     def encode(self, text: str) -> bytes:
         """Ids of a text as 32-bit integers."""
-        for held, most in ((self, KNOWN_WORDS), (self.stems, KNOWN_STEMS)):
-            if len(held) > most:
-                held.clear()
+        if len(self) > KNOWN_WORDS:
+            self.clear()
+        if len(self.stems) > KNOWN_STEMS:
+            self.stems.clear()
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
     def __missing__(self, word: str) -> bytes:
