@@ -15,32 +15,28 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``(node, component)`` for each node of a link between two different nodes;
     null ends and self-links are ignored.
 
-    Each pass points every node at its smallest neighbour and contracts the links
-    to those targets, which roughly halves what is left. A node with very many
-    links is aggregated before the shuffle, and its joins can be split.
+    Each pass points every node at the first of its neighbours and itself, in an order that
+    is drawn anew, and contracts the links to those targets. That leaves a fraction of the
+    links whatever their shape, long chains included. A node with very many links is
+    aggregated before the shuffle, and its joins can be split.
     """
     live = settle(_distinct(links.select(F.col("a").cast("long"), F.col("b").cast("long"))), "links")
     passes: list[DataFrame] = []
     while not live.isEmpty():
-        ends = live.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("e"))
-        target = settle(
-            ends.groupBy(F.col("e.a").alias("node")).agg(F.min("e.b").alias("t")).select("node", F.least("node", "t").alias("target")),
-            "targets",
-        )
+        order = lambda column, turn=len(passes): F.struct(F.xxhash64(F.col(column), F.lit(turn)).alias("h"), F.col(column).alias("t"))
+        ends = live.unionByName(live.toDF("b", "a"))
+        first = ends.groupBy("a").agg(F.min(order("b")).alias("b"))
+        target = settle(first.select(F.col("a").alias("node"), F.least("b", order("a"))["t"].alias("target")), "targets")
         passes.append(target)
-        live = settle(
-            _distinct(
-                live.join(target.toDF("a", "ta"), "a").join(target.toDF("b", "tb"), "b").select(F.col("ta").alias("a"), F.col("tb").alias("b"))
-            ),
-            "links",
-        )
+        moved = live.join(target.toDF("a", "ta"), "a").join(target.toDF("b", "tb"), "b")
+        live = settle(_distinct(moved.select(F.col("ta").alias("a"), F.col("tb").alias("b"))), "links")
     if not passes:
         return live.select(F.col("a").alias("node"), F.col("b").alias("component"))
-    label = passes.pop().toDF("node", "component")
+    label = passes.pop().toDF("node", "last")
     while passes:
-        later = label.toDF("target", "component")
-        label = passes.pop().join(later, "target", "left").select("node", F.coalesce("component", "target").alias("component"))
-    return label
+        later = label.toDF("target", "last")
+        label = passes.pop().join(later, "target", "left").select("node", F.coalesce("last", "target").alias("last"))
+    return label.join(label.groupBy("last").agg(F.min("node").alias("component")), "last").select("node", "component")
 
 
 def _distinct(links: DataFrame) -> DataFrame:

@@ -41,6 +41,8 @@ FREQUENT_SHARE = 0.01
 #: Shingles that one task compares at most.
 CELL_SHINGLES = 4_000_000
 ANCHORS = 8
+#: Up to this many texts with neighbours are picked by a broadcast of their ids, else by a shuffle of all texts.
+BROADCAST_TEXTS = 500_000
 
 
 def similar_components(
@@ -166,31 +168,33 @@ def _profiles(texts: DataFrame, words: int, percent: int, frequent: np.ndarray)
 def _neighbourhoods(profiles: DataFrame, classes: DataFrame) -> DataFrame:
     """``(rep, size, hood)`` for each distinct set that shares a key with another one."""
     keys = profiles.where("id is not null").select(F.explode("keys").alias("key"), F.col("id").alias("rep"))
-    chains = settle(
-        keys.repartitionByRange("key", "rep").sortWithinPartitions("key", "rep").mapInArrow(_chain, "key long, a long, b long"), "key_links"
+    stars = settle(
+        keys.repartitionByRange("key", "rep").sortWithinPartitions("key", "rep").mapInArrow(_star, "key long, a long, b long"), "key_links"
     )
-    ends = chains.where("key is not null")  # two rows per partition
+    ends = stars.where("key is not null")  # two rows per partition
     across = ends.select("a", F.lag("a").over(Window.partitionBy("key").orderBy("a")).alias("b")).where("b is not null")
-    edges = chains.where("key is null").select("a", "b").unionByName(across)
+    edges = stars.where("key is null").select("a", "b").unionByName(across)
     return connected_components(edges).toDF("rep", "hood").join(classes.select("rep", "size"), "rep")
 
 
-def _chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Link neighbours with equal keys in a sorted partition; then give its first and last row.
+def _star(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Link rows with equal keys to the first one in a sorted partition; then give its first and last row.
 
-    A key with very many texts may span partitions: those rows link the parts of its chain.
+    A key with very many texts may span partitions: those rows link its parts.
     """
-    first = last = np.zeros((2, 0), np.int64)
+    ends, root = [], np.zeros((2, 0), np.int64)
     for batch in batches:
-        rows = np.concatenate([last, np.array([batch.column(0).to_numpy(), batch.column(1).to_numpy()])], axis=1)
-        if not first.size:
-            first = rows[:, :1]
-        link = (rows[0, 1:] == rows[0, :-1]) & (rows[1, 1:] != rows[1, :-1])
-        a, b = rows[1, 1:][link], rows[1, :-1][link]
-        yield pa.RecordBatch.from_pydict({"key": pa.nulls(len(a), pa.int64()), "a": a, "b": b})
-        last = rows[:, -1:]
-    ends = np.concatenate([first, last], axis=1)
-    yield pa.RecordBatch.from_pydict({"key": ends[0], "a": ends[1], "b": ends[1]})
+        if not len(batch):
+            continue
+        rows = np.concatenate([root, np.array([batch.column(0).to_numpy(), batch.column(1).to_numpy()])], axis=1)
+        ends = [ends[0] if ends else rows[:, 0], rows[:, -1]]
+        starts = np.flatnonzero(np.diff(rows[0], prepend=rows[0, 0] - 1))
+        roots = np.repeat(rows[1, starts], np.diff(starts, append=rows.shape[1]))
+        link = rows[1] != roots
+        yield pa.RecordBatch.from_pydict({"key": pa.nulls(int(link.sum()), pa.int64()), "a": rows[1, link], "b": roots[link]})
+        root = rows[:, starts[-1:]]
+    if ends:
+        yield pa.RecordBatch.from_pydict({"key": [int(e[0]) for e in ends], "a": [int(e[1]) for e in ends], "b": [int(e[1]) for e in ends]})
 
 
 def _links(texts: DataFrame, hoods: DataFrame, words: int, percent: int, cell_shingles: int) -> DataFrame:
@@ -235,6 +239,8 @@ def _compare(texts: DataFrame, placed: DataFrame, words: int, percent: int) -> D
         ids = rows["id"].to_numpy()
         return pd.DataFrame({"a": ids[pairs[:, 0]], "b": ids[pairs[:, 1]]})
 
+    if placed.count() <= BROADCAST_TEXTS:
+        placed = F.broadcast(placed)
     met = placed.join(texts.withColumnRenamed("id", "rep"), "rep").select("hood", "chunk", "cell", F.col("rep").alias("id"), "label", "text")
     return met.groupBy("hood", "chunk", "cell").applyInPandas(compare, "a long, b long")
 
