@@ -181,18 +181,14 @@ def daily_distinct_events(ods: DataFrame) -> DataFrame:
     return _dated(ods).groupBy("date").agg(F.countDistinct("id").alias("events"))
 
 
-def approx_distinct_events_per_day(ods: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct ids per UTC date.
+def approx_distinct_events_per_day(ods: DataFrame, lg_registers: int = 14) -> DataFrame:
+    """Approximate number of distinct ids per UTC date, from a mergeable HyperLogLog sketch.
 
-    ``rsd`` is the relative standard deviation; the default keeps a 10%
-    error bound at ten standard deviations. Repeated copies of an id hash to
-    the same register, so they never raise the estimate.
+    The relative standard deviation is about ``1 / sqrt(2 ** lg_registers)``, under 1 % by
+    default, and small counts are nearly exact. Repeated copies of an id change nothing.
     """
-    return (
-        _dated(ods)
-        .groupBy("date")
-        .agg(F.approx_count_distinct("id", rsd=rsd).cast("bigint").alias("events_estimate"))
-    )
+    sketch = F.hll_sketch_estimate(F.hll_sketch_agg("id", lg_registers))
+    return _dated(ods).groupBy("date").agg(sketch.cast("bigint").alias("events_estimate"))
 
 
 def approx_mag_quantiles_per_day(ods: DataFrame, accuracy: int = 10_000) -> DataFrame:

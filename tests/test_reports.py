@@ -82,3 +82,12 @@ def test_report_matches_reference(spark, data_dir, folder, job, sql):
 def test_layer_job_matches_reference(spark, data_dir, folder, job, sql):
     root = os.path.join(data_dir, folder)
     assert_matches_sql(job(spark, root), root, sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approximate_distinct_events_stay_within_a_tenth(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
+    exact = {r[0]: r[1] for r in daily.daily_distinct_events(spark, root).collect()}
+    found = {r[0]: r[1] for r in daily.approx_distinct_events_per_day(spark, root).collect()}
+    assert found.keys() == exact.keys()
+    assert all(abs(found[d] - n) <= 0.1 * n for d, n in exact.items())
