@@ -8,7 +8,7 @@ shuffle. A day without events gives no row, never a zero.
 The replace is the storage-free form of "delete the staged keys, insert
 the stage": an anti join (NULL keys never match, so they survive) and a
 union. On stored marts the same effect is a dynamic partition overwrite by
-``date`` (see ``sources.lake.MartStore``).
+``date`` (see ``sources.lake.PartitionedTable``).
 """
 
 from __future__ import annotations
