@@ -6,7 +6,10 @@ the component it belongs to. The work has three parts:
 1. *Neighbourhoods.* Each distinct shingle set is split into parts by hash, a few
    more parts than two similar sets can differ in. Similar sets therefore agree on
    a whole part, so texts that share no part need never meet. Shingles that very
-   many texts contain say little and are left out of the parts.
+   many texts contain say little and are left out of the parts. Texts with a common
+   passage may still share a small part. So each text also has a parity sketch, in which
+   every shingle flips one bit: two sketches never differ in more bits than the sets do in
+   shingles. Neighbourhoods fall apart where that already rules out a link.
 2. *Signature trees.* The texts of a neighbourhood meet in one task, as leaves of a
    tree whose nodes hold the OR of their token bitmaps and their range of sizes. Two
    trees are descended together; a pair of nodes is dropped once even the largest
@@ -19,7 +22,7 @@ texts which that leaves unconnected then meet all the others. No step lists all
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -32,6 +35,9 @@ from quakeline.llm.scratch import settle
 from quakeline.llm.shingles import mix, shingle_set
 from quakeline.sources.tables import read_table
 
+#: Gives the pairs of row positions to link, from the rows of a cell and the labels of those already connected.
+Connect = Callable[[pd.DataFrame, np.ndarray], np.ndarray]
+
 #: Ratio of the upper to the lower edge of a size class of shingle sets.
 CLASS_RATIO = 1.5
 #: Shingles are counted in this many buckets to find the very frequent ones.
@@ -40,6 +46,8 @@ BUCKETS, BLOCK = 1 << 18, 1 << 12
 FREQUENT_SHARE = 0.01
 #: Shingles that one task compares at most.
 CELL_SHINGLES = 4_000_000
+#: Sketches take so much less room than shingles that a task compares those of this many times more.
+SKETCH_GAIN = 16
 ANCHORS = 8
 #: Up to this many texts with neighbours are picked by a broadcast of their ids, else by a shuffle of all texts.
 BROADCAST_TEXTS = 500_000
@@ -65,7 +73,10 @@ def similar_components(
         profiles.where("id is not null and n > 0").groupBy("fp").agg(F.min("id").alias("rep"), F.max("n").alias("size")), "classes"
     )
     hoods = _neighbourhoods(profiles, classes)
-    links = _links(texts, hoods, words, percent, cell_shingles)
+    sketches = profiles.where("n > 0").select("id", "n", "sketch")
+    possible = _links(sketches, hoods, lambda rows, labels: connect_sketches(rows["sketch"], rows["n"].to_numpy(), labels, percent), SKETCH_GAIN * cell_shingles)
+    hoods = connected_components(possible).toDF("rep", "hood").join(classes.select("rep", "size"), "rep")
+    links = _links(texts, hoods, lambda rows, labels: connect([shingle_set(t, words) for t in rows["text"]], labels, percent), cell_shingles)
     labels = connected_components(links).toDF("rep", "component")
     found = classes.join(labels, "rep", "left").select("fp", F.coalesce("component", "rep").alias("component"))
     return profiles.join(found, "fp", "left").select(
@@ -150,19 +161,21 @@ def _profiles(texts: DataFrame, words: int, percent: int, frequent: np.ndarray)
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common = np.unpackbits(np.frombuffer(packed, np.uint8)).astype(bool)
         for batch in batches:
-            sizes, prints, keys = [], [], []
+            sizes, prints, keys, sketches = [], [], [], []
             for text in batch.column(1):
                 tokens = shingle_set(text.as_py(), words)
                 sizes.append(len(tokens))
                 prints.append(blake2b(tokens.tobytes(), digest_size=16).digest() if len(tokens) else None)
                 keys.append(blocking_keys(tokens, percent, common) if len(tokens) else np.zeros(0, np.uint64))
+                sketches.append(parity_sketch(tokens, percent))
             ends = np.cumsum([0, *map(len, keys)]).astype(np.int32)
             flat = pa.array(np.concatenate([np.zeros(0, np.uint64), *keys]).view(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(prints, pa.binary()), pa.ListArray.from_arrays(pa.array(ends), flat)], ["id", "n", "fp", "keys"]
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(prints, pa.binary()), pa.ListArray.from_arrays(pa.array(ends), flat), pa.array(sketches, pa.binary())],
+                ["id", "n", "fp", "keys", "sketch"],
             )
 
-    return texts.mapInArrow(profile, "id long, n long, fp binary, keys array<long>")
+    return texts.mapInArrow(profile, "id long, n long, fp binary, keys array<long>, sketch binary")
 
 
 def _neighbourhoods(profiles: DataFrame, classes: DataFrame) -> DataFrame:
@@ -197,8 +210,8 @@ def _star(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pydict({"key": [int(e[0]) for e in ends], "a": [int(e[1]) for e in ends], "b": [int(e[1]) for e in ends]})
 
 
-def _links(texts: DataFrame, hoods: DataFrame, words: int, percent: int, cell_shingles: int) -> DataFrame:
-    """Links that connect, within each neighbourhood, exactly the texts that similar ones connect."""
+def _links(items: DataFrame, hoods: DataFrame, connect: Connect, cell_shingles: int) -> DataFrame:
+    """Links that connect, within each neighbourhood, exactly the items that pairs accepted by ``connect`` connect."""
     hoods = settle(hoods.distinct(), "hoods")
     cells = F.ceil(F.col("total") / cell_shingles).cast("int")
     sums = hoods.groupBy("hood").agg(
@@ -208,7 +221,7 @@ def _links(texts: DataFrame, hoods: DataFrame, words: int, percent: int, cell_sh
     anchor = F.array_contains(F.array(*(F.col(f"anchor{i}") for i in range(ANCHORS))), F.col("rep"))
     placed = hoods.join(sums, "hood").withColumn("cell", F.when(anchor, F.sequence(F.lit(0), F.col("cells") - 1)).otherwise(F.array(cell)))
     first = placed.select("hood", "rep", F.col("rep").alias("label"), F.lit(0).alias("chunk"), F.explode("cell").alias("cell"))
-    links = settle(_compare(texts, first, words, percent), "cell_links")
+    links = settle(_compare(items, first, connect), "cell_links")
 
     large = sums.where("cells > 1").select("hood", "cells")
     if large.isEmpty():
@@ -229,22 +242,69 @@ def _links(texts: DataFrame, hoods: DataFrame, words: int, percent: int, cell_sh
         .withColumn("cell", F.explode(F.when(F.col("stray") & (F.col("chunk") == own_chunk), every_cell).otherwise(F.array(cell))))
         .select("hood", "rep", "label", "chunk", "cell")
     )
-    return links.unionByName(_compare(texts, again, words, percent))
+    return links.unionByName(_compare(items, again, connect))
 
 
-def _compare(texts: DataFrame, placed: DataFrame, words: int, percent: int) -> DataFrame:
+def _compare(items: DataFrame, placed: DataFrame, connect: Connect) -> DataFrame:
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        sets = [shingle_set(t, words) for t in rows["text"]]
-        pairs = connect(sets, rows["label"].to_numpy(), percent)
+        pairs = connect(rows, rows["label"].to_numpy())
         ids = rows["id"].to_numpy()
         return pd.DataFrame({"a": ids[pairs[:, 0]], "b": ids[pairs[:, 1]]})
 
     if placed.count() <= BROADCAST_TEXTS:
         placed = F.broadcast(placed)
-    met = placed.join(texts.withColumnRenamed("id", "rep"), "rep").select("hood", "chunk", "cell", F.col("rep").alias("id"), "label", "text")
+    met = placed.withColumnRenamed("rep", "id").join(items, "id")
     return met.groupBy("hood", "chunk", "cell").applyInPandas(compare, "a long, b long")
 
 
+def most_differing(total: np.ndarray | int, percent: int) -> np.ndarray | int:
+    """The most shingles in which two similar sets differ that have ``total`` shingles together."""
+    return total + 2 * (-percent * total // (100 + percent))
+
+
+def parity_sketch(tokens: np.ndarray, percent: int) -> bytes:
+    """Bitmap in which each shingle flips one bit, wide enough to tell unrelated sets of this size apart.
+
+    Widths are powers of two. XOR of its two halves gives the sketch of half the width.
+    """
+    bits = 1 << max(8, int(3.4 * most_differing(2 * len(tokens), percent)).bit_length())
+    flips = np.bincount((tokens & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
+    return np.packbits((flips & 1).astype(np.uint8)).tobytes()
+
+
+def connect_sketches(sketches: Sequence[bytes], size: np.ndarray, labels: np.ndarray, percent: int) -> np.ndarray:
+    """Pairs of positions that connect all sets which, by their sketches, may be similar.
+
+    Sets with equal ``labels`` count as connected from the start. Each set meets those of
+    its own size or up to as much larger as a similar one can be.
+    """
+    order = np.argsort(size, kind="stable")
+    size, label = size[order], np.unique(labels[order], return_inverse=True)[1]
+    sketches = [np.frombuffer(sketches[i], np.uint64) for i in order]
+    width = np.array([len(s) for s in sketches])
+    reach = np.searchsorted(size, 100 * size // percent, "right")
+    found: list[tuple[int, int]] = []
+    for words in np.unique(width):
+        low, high = np.searchsorted(width, [words, words + 1])
+        maps = np.array([np.bitwise_xor.reduce(s.reshape(-1, words), axis=0) for s in sketches[low : reach[high - 1]]]).T.copy()
+        for i in range(low, high, 64):
+            rows = np.arange(i, min(i + 64, high))
+            for j in range(i, reach[rows[-1]], 16384):
+                others = np.arange(j, min(j + 16384, reach[rows[-1]]))
+                differ = np.zeros((len(rows), len(others)), np.int32)
+                for part in maps:
+                    differ += np.bitwise_count(part[rows - low, None] ^ part[None, others - low])
+                near = differ <= most_differing(size[rows, None] + size[None, others], percent)
+                near &= label[rows, None] != label[None, others]
+                for r in np.flatnonzero(near.any(1)):
+                    row, met = rows[r], others[near[r]]
+                    groups, first = np.unique(label[met], return_index=True)
+                    new = groups != label[row]
+                    found += [(order[row], order[k]) for k in met[first[new]]]
+                    label[np.isin(label, groups[new])] = label[row]
+    return np.array(found, np.int64).reshape(-1, 2)
+
+
 def connect(sets: list[np.ndarray], labels: np.ndarray, percent: int) -> np.ndarray:
     """Pairs of positions that link similar sets and connect all that such links connect.
 
