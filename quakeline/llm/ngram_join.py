@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quakeline.llm.components import connected_components
-from quakeline.llm.scratch import settle
+from quakeline.llm.scratch import TEXTS, settle
 from quakeline.llm.shingles import mix, shingle_set
 from quakeline.sources.tables import read_table
 
@@ -68,7 +68,7 @@ def similar_components(
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     frequent = frequent_buckets(texts, words)
-    profiles = settle(_profiles(texts, words, percent, frequent), "profiles")
+    profiles = settle(_profiles(texts, words, percent, frequent), "profiles", TEXTS)
     classes = settle(
         profiles.where("id is not null and n > 0").groupBy("fp").agg(F.min("id").alias("rep"), F.max("n").alias("size")), "classes"
     )

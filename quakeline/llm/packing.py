@@ -22,12 +22,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quakeline.llm.scratch import settle
+from quakeline.llm.scratch import TEXTS, settle
 from quakeline.sources.tables import read_table
 
 CAPACITY = 2048
 #: Words as written, and words without case and closing marks, that a Python worker remembers.
-KNOWN_WORDS, KNOWN_STEMS = 800_000, 1_000_000
+KNOWN_WORDS, KNOWN_STEMS = 400_000, 700_000
 #: Pieces of one length that are ranked in one window.
 RANKED = 200_000
 
@@ -46,7 +46,7 @@ def pack_documents(
     Other columns of ``docs`` are not read. ``tokenizer_file`` must exist on every node.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    pieces = settle(_pieces(texts, tokenizer_file, capacity, end_id), "pieces")
+    pieces = settle(_pieces(texts, tokenizer_file, capacity, end_id), "pieces", TEXTS)
     # never more rows than the capacity
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     slots = plan(counts, capacity)
@@ -128,7 +128,8 @@ class WordTokenizer(dict):
     """Token ids by word, for a tokenizer that ignores case and white space.
 
     No token spans a space or a line feed, or a letter and a mark after it. So every distinct
-    word is tokenized once, without regard to case and closing marks.
+    word is tokenized once, without regard to case and closing marks. A word is remembered as
+    written from its second time on, since most distinct words occur once.
     """
 
     MARKS = ".,;:!?%$&*#"
@@ -150,14 +151,16 @@ class WordTokenizer(dict):
     def __missing__(self, word: str) -> bytes:
         stem = word.rstrip(self.MARKS)
         lower = stem.lower()
+        seen = lower in self.stems
         # special tokens are read as written, and a final capital sigma has two lower-case forms
         if not lower[-1:].isalpha() or "<" in word or "Σ" in word:
-            ids = self._tokenized(word)
+            ids, seen = self._tokenized(word), True
         else:
             ids = self._stem(lower)
             if len(stem) < len(word):
                 ids += self._stem(word[len(stem) :])
-        self[word] = ids
+        if seen:
+            self[word] = ids
         return ids
 
     def _stem(self, part: str) -> bytes:
