@@ -15,15 +15,16 @@ so writes go through Spark's partition-aware insert:
   date, or a window whose new landing is empty) is replaced by an empty
   static overwrite of that one partition, which Spark carries out.
 
-Reads go by path with the declared schema, so partition pruning and column
-pruning apply, and a filter on ``batch_id`` or ``event_date`` lists only
-the matching folders.
+Reads go through the catalog table, so a filter on ``batch_id`` or ``event_date``
+lists only the matching folders, and a layer that was never written is empty.
+A table's name follows from its folder. Opening a layer again, in this session or
+a later one, finds the partitions it already has.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
+import hashlib
 from collections.abc import Iterable, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -64,16 +65,6 @@ def session_conf(spark: SparkSession, **settings: str):
                 spark.conf.set(k, v)
 
 
-@contextmanager
-def overwrite_mode(spark: SparkSession, mode: str):
-    """Temporarily set the session's partition overwrite mode.
-
-    ``insertInto`` honours only the session setting, not a writer option.
-    """
-    with session_conf(spark, **{OVERWRITE_MODE.replace(".", "__"): mode}):
-        yield
-
-
 @contextmanager
 def partitioned_write(spark: SparkSession, mode: str = "dynamic"):
     """Settings for a write rebalanced on its partition columns.
@@ -110,7 +101,8 @@ class PartitionedTable:
 
     def __post_init__(self) -> None:
         if not self.name:
-            self.name = f"layer_{uuid.uuid4().hex[:12]}"
+            identity = f"{self.path.rstrip('/')} {self.schema.json()} {list(self.partition_cols)}"
+            self.name = f"layer_{hashlib.sha256(identity.encode()).hexdigest()[:16]}"
         data_cols = [f for f in self.schema.fields if f.name not in self.partition_cols]
         part_cols = [self.schema[c] for c in self.partition_cols]
         self.table_schema = T.StructType(data_cols + part_cols)
@@ -124,6 +116,12 @@ class PartitionedTable:
             f"CREATE TABLE IF NOT EXISTS {self.name} ({cols}) USING parquet "
             f"OPTIONS ({opts}) PARTITIONED BY ({parts}) LOCATION '{self.path}'"
         )
+        try:
+            self.spark.sql(f"ALTER TABLE {self.name} RECOVER PARTITIONS")
+        except Exception as error:
+            # a new layer has no folder until its first write
+            if "FileNotFoundException" not in str(error) and "does not exist" not in str(error):
+                raise
         return self
 
     def drop(self) -> None:
@@ -133,12 +131,7 @@ class PartitionedTable:
     # -- reads -------------------------------------------------------------
     def read(self) -> DataFrame:
         """All rows, columns in the declared order; partition filters prune folders."""
-        return (
-            self.spark.read.schema(self.table_schema)
-            .option("basePath", self.path)
-            .parquet(self.path)
-            .select(self.schema.fieldNames())
-        )
+        return self.spark.table(self.name).select(self.schema.fieldNames())
 
     def partitions(self, where: dict[str, Iterable] | None = None) -> DataFrame:
         """Partition values present in the table, from the catalog, optionally restricted.
@@ -187,9 +180,11 @@ class PartitionedTable:
         aligned = self._aligned(rows)
         stale: list[tuple] = []
         if replace:
-            new_parts = aligned.select(*self.partition_cols).distinct()
-            old_parts = self.partitions(replace)
-            stale = [tuple(r) for r in old_parts.join(new_parts, list(self.partition_cols), "left_anti").collect()]
+            new_parts = aligned.select(*self.partition_cols).distinct().alias("new")
+            old_parts = self.partitions(replace).alias("old")
+            # a partition of rows without a date is one like any other
+            same = [F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")) for c in self.partition_cols]
+            stale = [tuple(r) for r in old_parts.join(new_parts, same, "left_anti").collect()]
         with partitioned_write(self.spark):
             aligned.hint("rebalance", *self.partition_cols).write.insertInto(self.name, overwrite=True)
         for values in stale:
@@ -199,8 +194,8 @@ class PartitionedTable:
         spec = ", ".join(f"`{c}` = {_sql_literal(v)}" for c, v in zip(self.partition_cols, values))
         data = [f for f in self.table_schema.fields if f.name not in self.partition_cols]
         nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in data)
-        with overwrite_mode(self.spark, "static"):
-            self.spark.sql(f"INSERT OVERWRITE TABLE {self.name} PARTITION ({spec}) SELECT {nothing} WHERE false")
+        # every partition column is named, so only this partition is replaced, whatever the overwrite mode
+        self.spark.sql(f"INSERT OVERWRITE TABLE {self.name} PARTITION ({spec}) SELECT {nothing} WHERE false")
         self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION ({spec})")
 
 
