@@ -17,7 +17,6 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,6 +29,8 @@ CAPACITY = 2048
 KNOWN_WORDS, KNOWN_STEMS = 400_000, 700_000
 #: Pieces of one length that are ranked in one window.
 RANKED = 200_000
+#: The same where each piece carries its tokens.
+RANKED_WHOLE = 10_000
 
 
 def pack_documents(
@@ -39,18 +40,29 @@ def pack_documents(
 
     A document is its token ids and then ``end_id``. Returns one row per piece: the id
     column, ``piece`` from 0, ``start`` (tokens of the document before it), ``length``,
-    ``ids_crc32`` over its little-endian 32-bit ids, ``sequence_id`` and ``offset``; each
-    sequence is filled from 0 without gaps.
+    ``ids`` (its tokens), ``sequence_id`` and ``offset``; each sequence is filled from 0
+    without gaps.
 
     A null or empty text is one end token. Null and repeated ids are packed like others.
     Other columns of ``docs`` are not read. ``tokenizer_file`` must exist on every node.
     """
+    return _packed(docs, id_col, text_col, tokenizer_file, capacity, end_id, False)
+
+
+def pack_digests(
+    docs: DataFrame, id_col: str, text_col: str, tokenizer_file: str, capacity: int = CAPACITY, end_id: int = 0
+) -> DataFrame:
+    """As :func:`pack_documents`, with ``ids_crc32`` in place of ``ids``: the CRC-32 of the little-endian 32-bit ids."""
+    return _packed(docs, id_col, text_col, tokenizer_file, capacity, end_id, True)
+
+
+def _packed(docs: DataFrame, id_col: str, text_col: str, tokenizer_file: str, capacity: int, end_id: int, digests: bool) -> DataFrame:
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    pieces = settle(_pieces(texts, tokenizer_file, capacity, end_id), "pieces", TEXTS)
+    pieces = settle(_pieces(texts, tokenizer_file, capacity, end_id, digests), "pieces", TEXTS)
     # never more rows than the capacity
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     slots = plan(counts, capacity)
-    salts = max(1, max(counts.values(), default=0) // RANKED)
+    salts = max(1, max(counts.values(), default=0) // (RANKED if digests else RANKED_WHOLE))
 
     group = pieces.withColumn("salt", F.pmod(F.xxhash64("id", "piece"), F.lit(salts)))
     sizes = group.groupBy("length", "salt").agg(F.count("*").alias("size"))
@@ -58,21 +70,37 @@ def pack_documents(
     order = Window.partitionBy("length", "salt").orderBy("id", "piece", "ids_crc32")
     ranked = group.withColumn("rank", F.row_number().over(order) - 1).join(sizes.select("length", "salt", before.alias("before")), ["length", "salt"])
 
-    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys = slots["length"] * (1 << 44) + slots["rank"]
-        for rows in batches:
-            at = np.searchsorted(keys, rows["length"].to_numpy() * (1 << 44) + rows["rank"].to_numpy(), side="right") - 1
-            copy, slot = np.divmod(rows["rank"].to_numpy() - slots["rank"][at], slots["times"][at])
-            rows["sequence_id"] = slots["sequence"][at] + copy
-            rows["offset"] = slots["offset"][at] + slot * rows["length"].to_numpy()
-            yield rows.drop(columns="rank")
-
+        for whole in batches:
+            for first in range(0, len(whole), TEXTS):
+                rows = whole.slice(first, TEXTS)
+                length, rank = (rows.column(c).to_numpy() for c in ("length", "rank"))
+                at = np.searchsorted(keys, length * (1 << 44) + rank, side="right") - 1
+                copy, slot = np.divmod(rank - slots["rank"][at], slots["times"][at])
+                made = {c: rows.column(c) for c in ("id", "piece", "start", "length")}
+                made[content] = rows.column(content) if digests else _unpacked(rows.column(content), length)
+                yield pa.RecordBatch.from_pydict(made | {"sequence_id": slots["sequence"][at] + copy, "offset": slots["offset"][at] + slot * length})
+
+    content, kind = ("ids_crc32", "long") if digests else ("ids", "array<int>")
     rank = (F.col("rank") + F.col("before")).alias("rank")
-    schema = f"id {texts.schema['id'].dataType.simpleString()}, piece int, start long, length long, ids_crc32 long"
-    placed = ranked.select("id", "piece", "start", "length", "ids_crc32", rank).mapInPandas(place, schema + ", sequence_id long, offset long")
+    schema = f"id {texts.schema['id'].dataType.simpleString()}, piece int, start long, length long, {content} {kind}"
+    placed = ranked.select("id", "piece", "start", "length", content, rank).mapInArrow(place, schema + ", sequence_id long, offset long")
     return placed.withColumnRenamed("id", id_col)
 
 
+def _compact(ids: bytes) -> bytes:
+    """32-bit ids in 16 bits each, if all of them fit."""
+    wide = np.frombuffer(ids, "<u4")
+    return wide.astype("<u2").tobytes() if wide.max() < 1 << 16 else ids
+
+
+def _unpacked(column: pa.Array, length: np.ndarray) -> pa.Array:
+    """Lists of ids from what :func:`_compact` made of them."""
+    ids = [np.frombuffer(x, f"<u{len(x) // n}").astype(np.int32) for x, n in zip(column.to_pylist(), length.tolist(), strict=True)]
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *length]), pa.int32()), np.concatenate(ids))
+
+
 def plan(counts: dict[int, int], capacity: int) -> dict[str, np.ndarray]:
     """Sequences for ``counts`` documents of each length, by best-two-fit.
 
@@ -179,7 +207,7 @@ def word_tokenizer(path: str) -> WordTokenizer:
     return WordTokenizer(path)
 
 
-def _pieces(texts: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
+def _pieces(texts: DataFrame, tokenizer_file: str, capacity: int, end_id: int, digests: bool) -> DataFrame:
     end, width = np.array([end_id], "<u4").tobytes(), 4 * capacity
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,21 +215,23 @@ def _pieces(texts: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -
         for batch in batches:
             rows: list[tuple[int, int, int, int]] = []
             of: list[int] = []
+            parts: list[bytes] = []
             for n, text in enumerate(batch.column(1)):
                 ids = tokenizer.encode(text.as_py() or "") + end
                 for k, at in enumerate(range(0, len(ids), width)):
                     part = ids[at : at + width]
                     rows.append((k, at // 4, len(part) // 4, zlib.crc32(part)))
                     of.append(n)
+                    if not digests:
+                        parts.append(_compact(part))
             piece, start, length, crc = np.array(rows, np.int64).reshape(-1, 4).T
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(of, pa.int64())), pa.array(piece, pa.int32()), *map(pa.array, (start, length, crc))],
-                ["id", "piece", "start", "length", "ids_crc32"],
-            )
+            made = {"id": batch.column(0).take(pa.array(of, pa.int64())), "piece": pa.array(piece, pa.int32()), "start": start, "length": length, "ids_crc32": crc}
+            yield pa.RecordBatch.from_pydict(made if digests else made | {"ids": pa.array(parts, pa.binary())})
 
-    return texts.mapInArrow(cut, f"id {texts.schema['id'].dataType.simpleString()}, piece int, start long, length long, ids_crc32 long")
+    schema = f"id {texts.schema['id'].dataType.simpleString()}, piece int, start long, length long, ids_crc32 long"
+    return texts.mapInArrow(cut, schema if digests else schema + ", ids binary")
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
-    """All ``documents`` packed into sequences of 2,048 tokens."""
-    return pack_documents(read_table(spark, root, "documents"), "doc_id", "text", os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    """Digests of all ``documents``, packed into sequences of 2,048 tokens."""
+    return pack_digests(read_table(spark, root, "documents"), "doc_id", "text", os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))

@@ -1,3 +1,7 @@
+import os
+
+from tokenizers import Tokenizer
+
 import corpus_pipeline
 from quakeline.sources.tables import read_table
 
@@ -12,8 +16,12 @@ def test_stages_keep_clean_documents_once(spark, data_dir):
         assert kept.columns == docs.columns, name
         docs = kept
     left = {r.doc_id: r.text for r in docs.collect()}
-    packed = corpus_pipeline.run(spark, root)
-    assert {r.doc_id for r in packed.collect()} == left.keys()
+    packed = corpus_pipeline.run(spark, root).collect()
+    assert {r.doc_id for r in packed} == left.keys()
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    for i, text in left.items():
+        ids = [t for r in sorted((r for r in packed if r.doc_id == i), key=lambda r: r.piece) for t in r.ids]
+        assert ids == [*tokenizer.encode(text, add_special_tokens=False).ids, 0]
     assert len(set(left.values())) == len(left)
     clean = {i for i, r in labels.items() if r.quality == 1 and r.toxic == 0}
     firsts = {min(j for j, t in texts.items() if t == texts[i]) for i in clean}

@@ -56,11 +56,15 @@ def test_packed_sequences_hold_every_token_once(spark, folder):
     tokenizer = Tokenizer.from_file(f"{folder}/word_bpe_49k.json")
     rows = [(i, t, 0) for i, t in enumerate([None, "", *made_up_texts(300, 1), "many words here " * 500])]
     docs = spark.createDataFrame([*rows, (None, "a b", 0), (None, "a b", 0)], "doc_id long, text string, length int").repartition(3)
-    found = packing.pack_documents(docs, "doc_id", "text", f"{folder}/word_bpe_49k.json", capacity=64).collect()
+    found = packing.pack_digests(docs, "doc_id", "text", f"{folder}/word_bpe_49k.json", capacity=64).collect()
+    whole = packing.pack_documents(docs, "doc_id", "text", f"{folder}/word_bpe_49k.json", capacity=64).collect()
+    place = lambda r: (r.sequence_id, r.offset, r.length)
+    assert sorted(map(place, whole)) == sorted(map(place, found))
     for i, text, _ in rows:
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
         own = sorted((r for r in found if r.doc_id == i), key=lambda r: r.piece)
         assert [(r.piece, r.start, r.length) for r in own] == [(k, s, min(64, len(ids) - s)) for k, s in enumerate(range(0, len(ids), 64))]
+        assert [t for r in sorted((r for r in whole if r.doc_id == i), key=lambda r: r.piece) for t in r.ids] == ids
         assert [r.ids_crc32 for r in own] == [zlib.crc32(np.array(ids[r.start : r.start + r.length], "<u4").tobytes()) for r in own]
     bins = {}
     for r in found:
@@ -78,6 +82,13 @@ def test_two_documents_replace_the_smallest_where_they_fit_better():
     assert by_length == {60: 0, 22: 0, 18: 0, 30: 1}
 
 
+def test_packed_ids_beyond_16_bits(spark, folder):
+    docs = spark.createDataFrame([(2**60 + 1, "a b"), (None, "")], "doc_id long, text string")
+    found = {r.doc_id: r.ids for r in packing.pack_documents(docs, "doc_id", "text", f"{folder}/word_bpe_49k.json", end_id=70_000).collect()}
+    assert found.keys() == {2**60 + 1, None}
+    assert {ids[-1] for ids in found.values()} == {70_000}
+
+
 def test_packing_an_empty_table(spark, folder):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert packing.pack_documents(docs, "doc_id", "text", f"{folder}/word_bpe_49k.json").collect() == []
