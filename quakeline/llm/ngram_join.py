@@ -66,6 +66,8 @@ def similar_components(
     each get the component of their own text. A row with a null id is returned with a null
     component and links nothing. Other columns of ``docs`` are not read.
     """
+    if not 0 < percent <= 100:
+        raise ValueError(f"percent must be above 0 and at most 100, not {percent}")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     frequent = frequent_buckets(texts, words)
     profiles = settle(_profiles(texts, words, percent, frequent), "profiles", TEXTS)
@@ -127,7 +129,8 @@ def _bucket_counts(sets: list[np.ndarray]) -> np.ndarray:
 def blocking_keys(tokens: np.ndarray, percent: int, frequent: np.ndarray) -> np.ndarray:
     """Keys of a sorted shingle set, of which any two similar sets share at least one.
 
-    Sets of one size class, or of neighbouring ones, use a common number of parts: the
+    A set has keys for its own size class and for each larger one that a similar set can be
+    in. The sets of a class, and smaller ones similar to them, use a common number of parts: the
     most shingles in which two similar ones differ, one more, and a margin. They agree on
     one part more than the margin, which gives a common key unless all those parts are
     empty. Sets with that many empty parts add keys of a plainer kind for each other: parts
@@ -136,9 +139,11 @@ def blocking_keys(tokens: np.ndarray, percent: int, frequent: np.ndarray) -> np.
     """
     n, out = len(tokens), []
     level = int(np.floor(np.log(n) / np.log(CLASS_RATIO) + 1e-9))
-    edge = CLASS_RATIO ** (level + 1)
+    top = level
+    while 100 * n >= percent * CLASS_RATIO ** (top + 1) - 1e-6:
+        top += 1
     rest = tokens[~frequent[(tokens & np.uint64(BUCKETS - 1)).astype(np.int64)]]
-    for tag in [level] + [level + 1] * (100 * n >= percent * edge - 1e-6):
+    for tag in range(level, top + 1):
         differ = int(2 * CLASS_RATIO ** (tag + 1) * (100 - percent) / (100 + percent) + 1e-9)
         parts = differ + 1 + -(-differ // 10)
         for kind, some in enumerate((rest, tokens)):

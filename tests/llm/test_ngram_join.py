@@ -47,7 +47,7 @@ def made_up_texts(seed, n=260):
     return list(zip(ids, texts, strict=True))
 
 
-@pytest.mark.parametrize(("words", "percent", "cell"), [(3, 90, 4_000_000), (5, 80, 4_000_000), (2, 80, 400)])
+@pytest.mark.parametrize(("words", "percent", "cell"), [(3, 90, 4_000_000), (5, 80, 4_000_000), (2, 80, 400), (2, 40, 4_000_000)])
 def test_components_match_all_pairs(spark, words, percent, cell):
     rows = made_up_texts(words)
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
@@ -65,8 +65,8 @@ def test_empty_null_ids_repeats_and_clashing_columns(spark):
 
 def test_similar_sets_share_a_blocking_key():
     r = np.random.default_rng(1)
-    for percent in (80, 90):
-        for n in [*range(1, 40), 100, 333, 1000]:
+    for percent in (20, 50, 60, 80, 90):
+        for n in [*range(1, 40), 100, 215, 333, 1000]:
             common = np.zeros(ngram_join.BUCKETS, bool)
             a = np.unique(r.integers(0, 2**63, n, np.uint64))
             common[(a[: n // 2] & np.uint64(ngram_join.BUCKETS - 1)).astype(int)] = True
