@@ -87,13 +87,14 @@ class Manifest:
         starts = both.select("row", "parent", "place", F.coalesce("suspect", "other").alias("suspect"))
 
         spark = rows.sparkSession
-        with session_conf(spark, spark__sql__cteRecursionRowLimit="-1"):
-            steps = settle(spark.sql(CLIMB_SQL, starts=starts, nodes=self.nodes), "climb")
         met = F.array_sort(F.collect_list(F.struct("height", "siblings")))
-        proofs = steps.groupBy("row").agg(
+        proofs = spark.sql(CLIMB_SQL, starts=starts, nodes=self.nodes).groupBy("row").agg(
             F.sha2(F.array_join(F.transform(met, lambda s: hex_text(s["siblings"])), ""), 256).alias("proof_sha256"),
             hex_text(F.max_by("digest", "height")).alias("folded_root"),
         )
+        # the steps hold every sibling of every leaf, so only what they lead to is stored
+        with session_conf(spark, spark__sql__cteRecursionRowLimit="-1"):
+            proofs = settle(proofs, "proofs")
         return (
             leaves.join(proofs, "row")
             .join(self.groups.select("tree", hex_text(F.col("subroot")).alias("subroot")), "tree")
