@@ -67,17 +67,21 @@ def repeated_spans(texts: DataFrame, shared: int, block: int) -> DataFrame:
     places = places.select("key", "start", "grp", "digest")
 
     width = 1 << (shared - 1).bit_length()
+    fitting = []
     while not (large := sorts.groupBy("grp").count().where(F.col("count") > block)).isEmpty():
         width //= 2
         large = settle(large.select("grp"), "large_groups")
+        fitting.append((sorts.join(large, "grp", "left_anti"), places.join(large, "grp", "left_anti")))
         parts = sorts.join(large, "grp").mapInArrow(lambda batches, width=width: _divide(batches, shared, width), f"{whole}, of long, of_digest long, shift int")
         parts = settle(parts, "parts")
         merged = parts.groupBy("grp", "digest", "at", "n").agg(F.sum("copies").alias("copies"), F.first("bytes").alias("bytes"))
         repeated = parts.groupBy("grp").agg(F.sum("copies").alias("size")).where("size > 1")
-        sorts = settle(sorts.join(large, "grp", "left_anti").unionByName(merged.join(repeated, "grp", "left_semi")), "texts_of_stretches")
+        sorts = settle(merged.join(repeated, "grp", "left_semi"), "texts_of_stretches")
         moves = parts.join(repeated, "grp", "left_semi").select(F.col("of").alias("grp"), F.col("of_digest").alias("digest"), "shift", F.struct("grp", "digest").alias("to"))
         moved = places.join(moves, ["grp", "digest"]).select("key", (F.col("start") + F.col("shift")).alias("start"), "to.grp", "to.digest")
-        places = settle(places.join(large, "grp", "left_anti").unionByName(moved), "places")
+        places = settle(moved, "places")
+    for few, where in fitting:
+        sorts, places = sorts.select(few.columns).unionByName(few), places.unionByName(where)
 
     blocks = 2 * sorts.count() // block + 1
     by_block = sorts.groupBy(F.pmod(F.xxhash64("grp"), F.lit(blocks)))
