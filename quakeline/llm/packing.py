@@ -3,8 +3,11 @@
 Documents are cut only if they are longer than a sequence. How pieces share sequences
 depends on their lengths alone, so the plan is made from a count per length, a table of
 fixed size whatever the corpus. One pass of the packing rule gives a pattern of lengths,
-which is used as often as the counts allow. Spark then ranks the pieces of each length
-and looks up the sequence and offset of every rank.
+which is used as often as the counts allow. Every piece has a rank among those of its length,
+and the plan gives the sequence and offset of every rank.
+
+Ranks need no sort and no shuffle of tokens. The task that cuts a piece numbers it among its own
+pieces of that length, and a small table tells where each task's numbers begin.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,12 +29,10 @@ from quakeline.llm.scratch import TEXTS, settle
 from quakeline.sources.tables import read_table
 
 CAPACITY = 2048
-#: Words as written, and words without case and closing marks, that a Python worker remembers.
-KNOWN_WORDS, KNOWN_STEMS = 400_000, 700_000
-#: Pieces of one length that are ranked in one window.
-RANKED = 200_000
-#: The same where each piece carries its tokens.
-RANKED_WHOLE = 10_000
+#: Distinct words, of up to so many letters, whose tokens a Python worker remembers.
+KNOWN_WORDS, LONGEST_KNOWN = 1_000_000, 40
+#: The same where pieces carry their tokens, which take room themselves.
+KNOWN_WORDS_WHOLE = 200_000
 
 
 def pack_documents(
@@ -62,13 +64,12 @@ def _packed(docs: DataFrame, id_col: str, text_col: str, tokenizer_file: str, ca
     # never more rows than the capacity
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     slots = plan(counts, capacity)
-    salts = max(1, max(counts.values(), default=0) // (RANKED if digests else RANKED_WHOLE))
 
-    group = pieces.withColumn("salt", F.pmod(F.xxhash64("id", "piece"), F.lit(salts)))
-    sizes = group.groupBy("length", "salt").agg(F.count("*").alias("size"))
-    before = F.sum("size").over(Window.partitionBy("length").orderBy("salt")) - F.col("size")
-    order = Window.partitionBy("length", "salt").orderBy("id", "piece", "ids_crc32")
-    ranked = group.withColumn("rank", F.row_number().over(order) - 1).join(sizes.select("length", "salt", before.alias("before")), ["length", "salt"])
+    sizes = pieces.groupBy("length", "task").agg(F.count("*").alias("size"))
+    before = F.sum("size").over(Window.partitionBy("length").orderBy("task")) - F.col("size")
+    # never more rows than pieces; Spark broadcasts the table only below its size limit for that
+    begins = settle(sizes.select("length", "task", before.alias("before")), "ranks")
+    ranked = pieces.join(begins, ["length", "task"])
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys = slots["length"] * (1 << 44) + slots["rank"]
@@ -83,7 +84,7 @@ def _packed(docs: DataFrame, id_col: str, text_col: str, tokenizer_file: str, ca
                 yield pa.RecordBatch.from_pydict(made | {"sequence_id": slots["sequence"][at] + copy, "offset": slots["offset"][at] + slot * length})
 
     content, kind = ("ids_crc32", "long") if digests else ("ids", "array<int>")
-    rank = (F.col("rank") + F.col("before")).alias("rank")
+    rank = (F.col("nth") + F.col("before")).alias("rank")
     schema = f"id {texts.schema['id'].dataType.simpleString()}, piece int, start long, length long, {content} {kind}"
     placed = ranked.select("id", "piece", "start", "length", content, rank).mapInArrow(place, schema + ", sequence_id long, offset long")
     return placed.withColumnRenamed("id", id_col)
@@ -162,21 +163,24 @@ class WordTokenizer(dict):
 
     MARKS = ".,;:!?%$&*#"
 
-    def __init__(self, path: str) -> None:
+    def __init__(self, path: str, known: int = KNOWN_WORDS) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.known = known
         self.stems: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         """Ids of a text as 32-bit integers."""
-        if len(self) > KNOWN_WORDS:
+        if len(self) > 2 * self.known // 5:
             self.clear()
-        if len(self.stems) > KNOWN_STEMS:
+        if len(self.stems) > 3 * self.known // 5:
             self.stems.clear()
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
     def __missing__(self, word: str) -> bytes:
+        if len(word) > LONGEST_KNOWN:
+            return self._tokenized(word)
         stem = word.rstrip(self.MARKS)
         lower = stem.lower()
         seen = lower in self.stems
@@ -202,33 +206,39 @@ class WordTokenizer(dict):
 
 
 @lru_cache(1)
-def word_tokenizer(path: str) -> WordTokenizer:
+def word_tokenizer(path: str, known: int) -> WordTokenizer:
     """The tokenizer of a file, loaded once in a Python process."""
-    return WordTokenizer(path)
+    return WordTokenizer(path, known)
 
 
 def _pieces(texts: DataFrame, tokenizer_file: str, capacity: int, end_id: int, digests: bool) -> DataFrame:
     end, width = np.array([end_id], "<u4").tobytes(), 4 * capacity
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = word_tokenizer(tokenizer_file)
+        # earlier work may have left this process memory that Arrow holds for reuse
+        pa.default_memory_pool().release_unused()
+        tokenizer = word_tokenizer(tokenizer_file, KNOWN_WORDS if digests else KNOWN_WORDS_WHOLE)
+        task, seen = TaskContext.get().partitionId(), [0] * (capacity + 1)
         for batch in batches:
-            rows: list[tuple[int, int, int, int]] = []
+            rows: list[tuple[int, int, int, int, int]] = []
             of: list[int] = []
             parts: list[bytes] = []
             for n, text in enumerate(batch.column(1)):
                 ids = tokenizer.encode(text.as_py() or "") + end
                 for k, at in enumerate(range(0, len(ids), width)):
                     part = ids[at : at + width]
-                    rows.append((k, at // 4, len(part) // 4, zlib.crc32(part)))
+                    length = len(part) // 4
+                    rows.append((k, at // 4, length, zlib.crc32(part), seen[length]))
+                    seen[length] += 1
                     of.append(n)
                     if not digests:
                         parts.append(_compact(part))
-            piece, start, length, crc = np.array(rows, np.int64).reshape(-1, 4).T
-            made = {"id": batch.column(0).take(pa.array(of, pa.int64())), "piece": pa.array(piece, pa.int32()), "start": start, "length": length, "ids_crc32": crc}
+            piece, start, lengths, crc, nth = np.array(rows, np.int64).reshape(-1, 5).T
+            made = {"id": batch.column(0).take(pa.array(of, pa.int64())), "piece": pa.array(piece, pa.int32()), "start": start, "length": lengths, "ids_crc32": crc}
+            made |= {"task": pa.array([task] * len(rows), pa.int32()), "nth": nth}
             yield pa.RecordBatch.from_pydict(made if digests else made | {"ids": pa.array(parts, pa.binary())})
 
-    schema = f"id {texts.schema['id'].dataType.simpleString()}, piece int, start long, length long, ids_crc32 long"
+    schema = f"id {texts.schema['id'].dataType.simpleString()}, piece int, start long, length long, ids_crc32 long, task int, nth long"
     return texts.mapInArrow(cut, schema if digests else schema + ", ids binary")
 
 

@@ -34,3 +34,13 @@ def test_pipeline_of_an_empty_corpus(spark, data_dir):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, root)
         assert docs.collect() == []
+
+
+def test_repeated_ids_lose_no_text(spark):
+    # texts made up for the test; ids 7 and 8 repeat
+    words = lambda start: " ".join(f"word{i}" for i in range(start, start + 60))
+    rows = [(2, words(0)), (7, words(0) + " more"), (7, words(100)), (8, words(100) + " more"), (8, words(200)), (8, words(200)), (9, None), (9, None), (None, words(300)), (1, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(2, words(0)), (7, words(100)), (8, words(200)), (9, None), (None, words(300)), (1, "")], key=str)
