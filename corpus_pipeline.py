@@ -36,9 +36,22 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, root: str) -> D
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    groups = ngram_join.similar_components(docs, "doc_id", "text", words=5, percent=80)
-    return docs.join(groups.where("component_id < doc_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each group of near duplicates: the one with the smallest id.
+
+    Groups are formed of texts, so documents that share an id but not their text are apart, and a
+    row that occurs several times stays once. Null and wordless texts are like no other text.
+    """
+    row = "row_of_" + "_".join(docs.columns)
+    named = docs.withColumn(row, F.xxhash64(*docs.columns))
+    groups = ngram_join.similar_components(named, row, "text", words=5, percent=80)
+    rows = groups.groupBy(row).agg(F.first("component_id").alias("component"), F.count("*").alias("copies"))
+    rows = settle(rows.join(named.groupBy(row).agg(F.first("doc_id").alias("id")), row), "grouped_rows")
+    first = F.min(F.struct(F.col("id").isNull(), "id", row)).alias("first")
+    grouped = rows.join(rows.groupBy("component").agg(first), "component")
+    kept = named.join(grouped.where(F.col(f"first.{row}") != F.col(row)).select(row), row, "left_anti")
+    repeated = rows.where("copies > 1").select(row)
+    once = kept.join(repeated, row, "left_anti").unionByName(kept.join(repeated, row, "left_semi").dropDuplicates([row]))
+    return once.select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
