@@ -160,13 +160,12 @@ def score_quality(docs: DataFrame, text_col: str, weights: np.ndarray | None, sc
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             scores = []
-            for text in batch.column(0):
+            for text in batch.column(text_col):
                 at, value = hashed_features(t := text.as_py(), text_statistics(t))
                 scores.append(float(1 / (1 + np.exp(-np.clip(value @ weights[at] + weights[-1], -50, 50)))))
-            yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(scores, pa.float64())], [*kept, score_col])
+            yield pa.RecordBatch.from_arrays([*map(batch.column, kept), pa.array(scores, pa.float64())], [*kept, score_col])
 
-    schema = docs.select(*kept).withColumn(score_col, F.lit(0.0)).schema
-    return docs.select(F.col(text_col).alias("_scored_text"), *kept).mapInArrow(score, schema)
+    return docs.mapInArrow(score, docs.select(*kept).withColumn(score_col, F.lit(0.0)).schema)
 
 
 def quality_of_documents(spark: SparkSession, root: str) -> DataFrame:

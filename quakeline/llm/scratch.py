@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from quakeline.session import new_run_dir
 from quakeline.sources.lake import session_conf
 
 #: Rows that go to Python at once where each holds a whole text; Spark's default suits short rows.
 TEXTS = 1000
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 def settle(df: DataFrame, label: str, batch_rows: int | None = None) -> DataFrame:
@@ -19,7 +20,16 @@ def settle(df: DataFrame, label: str, batch_rows: int | None = None) -> DataFram
     ``batch_rows`` bounds the rows that Python functions in ``df`` take at once.
     """
     path = f"{new_run_dir(df.sparkSession, label)}/{label}"
-    settings = {"spark__sql__execution__arrow__maxRecordsPerBatch": str(batch_rows)} if batch_rows else {}
+    settings = {BATCH_ROWS.replace(".", "__"): str(batch_rows)} if batch_rows else {}
     with session_conf(df.sparkSession, **settings):
         df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def hand_over_few(spark: SparkSession, rows: int = TEXTS) -> None:
+    """Let Python functions of this session take at most ``rows`` rows at once, as suits whole texts.
+
+    For results that the caller writes; within a job, :func:`settle` sets it for one table.
+    """
+    if int(spark.conf.get(BATCH_ROWS)) > rows:
+        spark.conf.set(BATCH_ROWS, str(rows))

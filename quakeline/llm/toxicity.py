@@ -69,12 +69,15 @@ def fit_pu(toxic: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int =
     moments = np.zeros((2, len(w) + 1))
     sigmoid = lambda z: 1 / (1 + np.exp(-np.clip(z, -50, 50)))
     for step in range(1, steps + 1):
-        zp, zu = toxic @ w + b, unlabelled @ w + b
+        # products in the precision of the samples, which spares a copy of them
+        narrow = w.astype(toxic.dtype)
+        zp, zu = toxic @ narrow + b, unlabelled @ narrow + b
         clean = np.logaddexp(0, zu).mean() - prior * np.logaddexp(0, zp).mean()
         gp, gu = sigmoid(zp) / len(zp), sigmoid(zu) / len(zu)
         up, down = prior * (gp - 1 / len(zp)), -prior * gp
         sign, gp, gu = (1, up + down, gu) if clean >= 0 else (-1, down, gu)
-        slope = sign * np.append(gp @ toxic + gu @ unlabelled, gp.sum() + gu.sum())
+        sums = gp.astype(toxic.dtype) @ toxic + gu.astype(toxic.dtype) @ unlabelled
+        slope = sign * np.append(sums, gp.sum() + gu.sum()).astype(np.float64)
         slope[:-1] += decay * w
         moments[0] = 0.9 * moments[0] + 0.1 * slope
         moments[1] = 0.99 * moments[1] + 0.01 * slope**2
@@ -123,10 +126,12 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str, text_col: st
             chosen = [values_of(names, f, np.frombuffer(v.as_py(), np.float32)).astype(np.float32).tobytes() for f, v in zip(own, batch.column(2), strict=True)]
             yield pa.RecordBatch.from_pydict({"toxic": batch.column(0), "x": pa.array(chosen, pa.binary())})
 
-    rows = sample.mapInArrow(select, "toxic boolean, x binary").toPandas()
-    x = np.frombuffer(b"".join(rows.pop("x")), np.float32).reshape(-1, len(names))
-    marks = rows["toxic"].to_numpy(bool)
-    return ToxicityModel(names, *fit_pu(x[marks], x[~marks], min(max(prior, 1e-4), 0.95)))
+    rows = sample.mapInArrow(select, "toxic boolean, x binary").toPandas().sort_values("toxic", ascending=False, kind="stable")
+    x = np.empty((len(rows), len(names)), np.float32)
+    for row, values in zip(x, rows.pop("x"), strict=True):
+        row[:] = np.frombuffer(values, np.float32)
+    marked = int(rows["toxic"].sum())
+    return ToxicityModel(names, *fit_pu(x[:marked], x[marked:], min(max(prior, 1e-4), 0.95)))
 
 
 def score_toxicity(docs: DataFrame, text_col: str, model: ToxicityModel, score_col: str = "score") -> DataFrame:
@@ -138,11 +143,10 @@ def score_toxicity(docs: DataFrame, text_col: str, model: ToxicityModel, score_c
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = pa.array([model.score(text.as_py()) for text in batch.column(0)], pa.float64())
-            yield pa.RecordBatch.from_arrays([*batch.columns[1:], scores], [*kept, score_col])
+            scores = pa.array([model.score(text.as_py()) for text in batch.column(text_col)], pa.float64())
+            yield pa.RecordBatch.from_arrays([*map(batch.column, kept), scores], [*kept, score_col])
 
-    schema = docs.select(*kept).withColumn(score_col, F.lit(0.0)).schema
-    return docs.select(F.col(text_col).alias("_scored_text"), *kept).mapInArrow(score, schema)
+    return docs.mapInArrow(score, docs.select(*kept).withColumn(score_col, F.lit(0.0)).schema)
 
 
 def toxicity_of_documents(spark: SparkSession, root: str) -> DataFrame:

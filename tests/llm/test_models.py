@@ -68,3 +68,11 @@ def test_equal_texts_get_equal_scores():
     names, values = toxicity.word_features(" ".join(words))
     assert len(names) == len(values) == 3  # no beginning is shorter than its word
     assert (np.diff(names.astype(object)) > 0).all()
+
+
+def test_scores_beside_any_column_names(spark):
+    docs = spark.createDataFrame([("a b c", "x", 5.0), (None, "y", None), ("", None, 1.0)], "text string, _scored_text string, score double")
+    scored = toxicity.score_toxicity(docs, "text", toxicity.ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), 0.0))
+    assert sorted(map(tuple, scored.collect()), key=str) == sorted([("a b c", "x", 0.5), (None, "y", 0.5), ("", None, 0.5)], key=str)
+    found = quality.score_quality(docs, "text", np.zeros(quality.DIMENSIONS + 1), "score")
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(map(tuple, scored.collect()), key=str)
