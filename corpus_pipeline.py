@@ -12,18 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quakeline.llm import line_dedup, ngram_join, packing, quality, toxicity
-from quakeline.llm.scratch import settle
+from quakeline.llm.scratch import hand_over_few, settle
 from quakeline.sources.tables import read_table
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that the weakly supervised scorer takes for bad text."""
+    hand_over_few(spark)
     scored = quality.score_quality(docs, "text", quality.learn_quality(docs, "text"), "_quality")
     return scored.where("_quality >= 0.5").select(*docs.columns)
 
 
 def drop_toxic_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents with a toxicity of 0.7 or more. A third of the labels stays out of training."""
+    hand_over_few(spark)
     learnable = F.crc32(F.col("doc_id").cast("string")) % 3 != 1
     model = toxicity.learn_toxicity(docs, read_table(spark, root, "labels"), "doc_id", "text", "toxic", learnable)
     return toxicity.score_toxicity(docs, "text", model, "_toxicity").where("_toxicity < 0.7").select(*docs.columns)
@@ -56,6 +58,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str)
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Place the documents in training sequences of 2,048 tokens."""
+    hand_over_few(spark)
     return packing.pack_documents(docs, "doc_id", "text", os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
