@@ -24,6 +24,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quakeline.functions.columns import to_date, utc_date, utc_day_bounds
 from quakeline.operators import marts, runlog
@@ -31,11 +32,17 @@ from quakeline.operators.transforms import filter_day, to_ods_rows
 from quakeline.schema import BATCH_ID, EVENT_DATE
 from quakeline.session import checkpoint_root
 from quakeline.sources import lake as L
+from quakeline.sources.tables import read_table
 from quakeline.sources.warehouse import stage_table
 
 log = logging.getLogger(__name__)
 
 PREVIEW_ROWS = 5
+STRAY_SCHEMA = T.StructType([T.StructField("date", T.DateType()), T.StructField(EVENT_DATE, T.DateType())])
+SEEDED_SCHEMA = T.StructType([T.StructField("seeded_at", T.TimestampType()), T.StructField("source", T.StringType())])
+REJECTED_SCHEMA = T.StructType(
+    [T.StructField("request_id", T.LongType()), T.StructField("verdict", T.StringType()), T.StructField("reason", T.StringType()), T.StructField(BATCH_ID, T.StringType())]
+)
 
 
 @dataclass
@@ -46,6 +53,8 @@ class Lake:
     ods: L.PartitionedTable
     count_mart: L.PartitionedTable
     avg_mart: L.PartitionedTable
+    strays: L.PartitionedTable
+    rejected: L.PartitionedTable
 
     @classmethod
     def open(cls, spark: SparkSession, root: str) -> Lake:
@@ -57,6 +66,8 @@ class Lake:
             L.ods_layer(spark, root),
             L.count_mart_layer(spark, root),
             L.avg_mart_layer(spark, root),
+            L.PartitionedTable(spark, f"{root}/meta/stray_dates", STRAY_SCHEMA, [EVENT_DATE]).create(),
+            L.PartitionedTable(spark, f"{root}/meta/rejected", REJECTED_SCHEMA, [BATCH_ID]).create(),
         )
 
     def seed(
@@ -65,20 +76,46 @@ class Lake:
         count_mart: DataFrame | None = None,
         avg_mart: DataFrame | None = None,
     ) -> Lake:
-        """Store tables as found (an operational table with earlier loads, stale marts)."""
+        """Store tables as found (an operational table with earlier loads, stale marts).
+
+        A table stored before is replaced partition by partition, so a seed that was cut short
+        can be repeated. Dates of ``time`` that lie in another ``event_date`` are noted, so that
+        a refresh knows which partitions hold them.
+        """
         if ods is not None:
-            self.ods.append(ods)
+            self.ods.overwrite_partitions(ods)
+            strays = ods.select(EVENT_DATE, utc_date("time").alias("date")).where("date IS NOT NULL AND NOT date <=> event_date")
+            self.strays.overwrite_partitions(strays.distinct())
         if count_mart is not None:
-            self.count_mart.append(count_mart)
+            self.count_mart.overwrite_partitions(count_mart)
         if avg_mart is not None:
-            self.avg_mart.append(avg_mart)
+            self.avg_mart.overwrite_partitions(avg_mart)
         return self
 
+    def rows_of_dates(self, dates: list[dt.date]) -> DataFrame:
+        """Operational rows whose ``time`` has one of these UTC dates, read from the partitions that hold them."""
+        noted = self.strays.read().where(F.col("date").isin(dates)).select(EVENT_DATE).distinct().collect()
+        held = {r[0] for r in noted} | set(dates)
+        partition = F.col(EVENT_DATE).isin(sorted(held - {None}))
+        if None in held:
+            partition = partition | F.col(EVENT_DATE).isNull()
+        return self.ods.read().where(partition & on_utc_dates(dates))
+
     def marts(self) -> DataFrame:
         """Both marts side by side: ``date, event_count, avg_mag`` (full outer join on date)."""
         return self.count_mart.read().join(self.avg_mart.read(), "date", "full_outer")
 
 
+def lasting_lake(spark: SparkSession, root: str, folder: str) -> Lake:
+    """Open the lake in ``folder``. A new one first takes over the operational table and marts under ``root``."""
+    lake = Lake.open(spark, folder)
+    seeded = L.PartitionedTable(spark, f"{folder}/meta/seeded", SEEDED_SCHEMA, ["source"]).create()
+    if seeded.read().isEmpty():
+        lake.seed(*[read_table(spark, root, name) for name in ("quake_ods", "count_mart", "avg_mart")])
+        seeded.append(spark.range(1).select(F.lit(root).alias("source"), F.current_timestamp().alias("seeded_at")))
+    return lake
+
+
 def distinct_values(df: DataFrame, column: str) -> list:
     """Distinct non-NULL values of a low-cardinality column (batch ids, dates)."""
     return [r[0] for r in df.select(column).where(F.col(column).isNotNull()).distinct().collect()]
@@ -168,11 +205,6 @@ def on_utc_dates(dates: Iterable[dt.date], column: str = "time"):
     return cond
 
 
-def stage_for_dates(ods: DataFrame, dates: list[dt.date]) -> DataFrame:
-    """Both mart measures for the given UTC dates of ``time``, from one scan."""
-    return marts.daily_summary(ods.where(on_utc_dates(dates)))
-
-
 def publish_stage(lake: Lake, stage: DataFrame) -> DataFrame:
     """Replace the staged dates in both marts (dynamic overwrite of their date partitions).
 
@@ -193,7 +225,7 @@ def refresh_dates(lake: Lake, dates: Iterable[dt.date]) -> DataFrame:
     wanted = sorted(set(dates))
     if not wanted:
         return lake.spark.createDataFrame([], "date date, event_count bigint, avg_mag double")
-    return publish_stage(lake, stage_for_dates(lake.ods.read(), wanted))
+    return publish_stage(lake, marts.daily_summary(lake.rows_of_dates(wanted)))
 
 
 def refresh_day(

@@ -139,14 +139,14 @@ def raw_sink(spark: SparkSession, root: str) -> DataFrame:
     """Land raw rows as one Parquet partition per batch, then read the folder back."""
     lake = _start(spark, "raw_sink")
     L.raw_sink(read_table(spark, root, "quake_raw"), lake.raw)
-    return lake.raw.read()
+    return L.raw_rows(lake.raw.read())
 
 
 def raw_scan(spark: SparkSession, root: str, batch_ids=SCAN_BATCHES) -> DataFrame:
     """Land raw rows by batch, then read back only the chosen batches' partitions."""
     lake = _start(spark, "raw_scan")
     L.raw_sink(read_table(spark, root, "quake_raw"), lake.raw)
-    return L.raw_scan(lake.raw, batch_ids)
+    return L.raw_rows(L.raw_scan(lake.raw, batch_ids))
 
 
 def object_store_roundtrip(spark: SparkSession, root: str, uri: str | None = None,

@@ -66,6 +66,12 @@ FEED_SCHEMA = T.StructType([T.StructField(n, t, True) for n, t in FEED_COLUMNS])
 
 RAW_SCHEMA = T.StructType(FEED_SCHEMA.fields + [T.StructField(BATCH_ID, T.StringType(), True)])
 
+# The stored raw layer also keeps, as text by name, whatever columns a feed header adds.
+ADDED = "added"
+RAW_LAYER_SCHEMA = T.StructType(
+    FEED_SCHEMA.fields + [T.StructField(ADDED, T.MapType(T.StringType(), T.StringType()), True), RAW_SCHEMA[BATCH_ID]]
+)
+
 ODS_ROW_SCHEMA = T.StructType(
     [T.StructField(ODS_RENAMES.get(n, n), t, True) for n, t in FEED_COLUMNS]
 )

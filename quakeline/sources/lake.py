@@ -34,11 +34,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quakeline.schema import (
+    ADDED,
     AVG_MART_SCHEMA,
     BATCH_ID,
     COUNT_MART_SCHEMA,
     EVENT_DATE,
     ODS_SCHEMA,
+    RAW_LAYER_SCHEMA,
     RAW_SCHEMA,
 )
 
@@ -199,9 +201,18 @@ class PartitionedTable:
         self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION ({spec})")
 
 
-def raw_layer(spark: SparkSession, root: str, source: str = "quake", schema: T.StructType = RAW_SCHEMA) -> PartitionedTable:
-    """The raw layer of one source, one partition per batch."""
-    return PartitionedTable(spark, f"{root}/raw/{source}", schema, [BATCH_ID]).create()
+def raw_layer(spark: SparkSession, root: str, source: str = "quake") -> PartitionedTable:
+    """The raw layer of one source, one partition per batch.
+
+    Columns that the feed adds are entries of the map ``added``. So batches from before and
+    after such a change share one table, whatever the new names are.
+    """
+    return PartitionedTable(spark, f"{root}/raw/{source}", RAW_LAYER_SCHEMA, [BATCH_ID]).create()
+
+
+def raw_rows(raw: DataFrame, *added: str) -> DataFrame:
+    """Raw rows in the feed's declared columns, followed by the ``added`` ones asked for."""
+    return raw.select(*RAW_SCHEMA.fieldNames(), *[F.try_element_at(F.col(ADDED), F.lit(name)).alias(name) for name in added])
 
 
 def ods_layer(spark: SparkSession, root: str, table: str = "quake") -> PartitionedTable:
@@ -219,6 +230,8 @@ def avg_mart_layer(spark: SparkSession, root: str) -> PartitionedTable:
 
 def raw_sink(raw: DataFrame, layer: PartitionedTable, batch_ids: Iterable[str] | None = None) -> None:
     """Write raw rows, replacing only the batches present (and any batch named in ``batch_ids``)."""
+    if ADDED not in raw.columns:
+        raw = raw.withColumn(ADDED, F.lit(None).cast(layer.schema[ADDED].dataType))
     layer.overwrite_partitions(raw, {BATCH_ID: list(batch_ids)} if batch_ids is not None else None)
 
 

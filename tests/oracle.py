@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ["quake_raw", "quake_ods", "feed_responses", "count_mart", "avg_mart", "batch_runs", "events"]
+TABLES = ["quake_raw", "quake_ods", "feed_responses", "count_mart", "avg_mart", "batch_runs", "events", "event_loads"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

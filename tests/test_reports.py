@@ -12,8 +12,8 @@ import os
 import pytest
 
 from oracle import assert_matches_sql
-from quakeline.operators import marts, profiles, runlog, windows
-from quakeline.plans import batches, daily, keyed, schedule, storage, streams
+from quakeline.operators import activity, aftershocks, history, marts, profiles, runlog, windows
+from quakeline.plans import batches, daily, history as past, keyed, schedule, storage, streams
 
 REPORTS = [
     (daily.daily_count, marts.DAILY_COUNT_SQL),
@@ -46,6 +46,14 @@ REPORTS = [
     (keyed.replace_by_key, marts.REPLACE_BY_KEY_SQL),
     (keyed.reconcile_marts, marts.RECONCILE_MARTS_SQL),
     (storage.ods_append, storage.ODS_APPEND_SQL),
+    (past.event_version_history, history.EVENT_VERSION_HISTORY_SQL),
+    (past.review_status_lag, history.REVIEW_STATUS_LAG_SQL),
+    (past.marts_as_of, history.MARTS_AS_OF_SQL),
+    (past.mark_aftershocks, aftershocks.MARK_AFTERSHOCKS_SQL),
+    (past.daily_strongest_event, activity.DAILY_STRONGEST_EVENT_SQL),
+    (past.daily_depth_profile, activity.DAILY_DEPTH_PROFILE_SQL),
+    (past.daily_counts_by_grid_cell, activity.DAILY_COUNTS_BY_GRID_CELL_SQL),
+    (past.magnitude_completeness_by_day, activity.MAGNITUDE_COMPLETENESS_BY_DAY_SQL),
 ]
 
 WRITERS = [
