@@ -61,11 +61,9 @@ def format_locator(template: str, *values: Column | str) -> Column:
     return F.format_string(template, *[_col(v) for v in values])
 
 
-def feed_query_url(base_url: str, start: Column | str, end: Column | str) -> Column:
-    """Request URL of one window: CSV format and both bounds as ISO-8601."""
-    return format_locator(
-        base_url + "?format=csv&starttime=%s&endtime=%s", format_iso8601(start), format_iso8601(end)
-    )
+def feed_query(start: Column | str, end: Column | str) -> Column:
+    """The feed's query for one window: CSV format, and both bounds as ISO-8601."""
+    return format_locator("format=csv&starttime=%s&endtime=%s", format_iso8601(start), format_iso8601(end))
 
 
 def stage_table_name(mart: str, day: dt.date) -> str:

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -40,6 +41,9 @@ log = logging.getLogger(__name__)
 PREVIEW_ROWS = 5
 STRAY_SCHEMA = T.StructType([T.StructField("date", T.DateType()), T.StructField(EVENT_DATE, T.DateType())])
 SEEDED_SCHEMA = T.StructType([T.StructField("seeded_at", T.TimestampType()), T.StructField("source", T.StringType())])
+REWRITE_SCHEMA = T.StructType(
+    [T.StructField("written_at", T.TimestampType()), T.StructField("files_before", T.LongType()), T.StructField("files_after", T.LongType()), T.StructField("folder", T.StringType())]
+)
 REJECTED_SCHEMA = T.StructType(
     [T.StructField("request_id", T.LongType()), T.StructField("verdict", T.StringType()), T.StructField("reason", T.StringType()), T.StructField(BATCH_ID, T.StringType())]
 )
@@ -55,19 +59,23 @@ class Lake:
     avg_mart: L.PartitionedTable
     strays: L.PartitionedTable
     rejected: L.PartitionedTable
+    rewrites: L.PartitionedTable
 
     @classmethod
     def open(cls, spark: SparkSession, root: str) -> Lake:
         checkpoint_root(spark)
+        rewrites = L.PartitionedTable(spark, f"{root}/meta/rewrites", REWRITE_SCHEMA, ["folder"]).create()
+        last = rewrites.read().agg(F.max(F.struct("written_at", "folder"))).first()[0]
         return cls(
             spark,
             root,
             L.raw_layer(spark, root),
-            L.ods_layer(spark, root),
+            L.ods_layer(spark, root, last["folder"], [BATCH_ID]) if last else L.ods_layer(spark, root),
             L.count_mart_layer(spark, root),
             L.avg_mart_layer(spark, root),
             L.PartitionedTable(spark, f"{root}/meta/stray_dates", STRAY_SCHEMA, [EVENT_DATE]).create(),
             L.PartitionedTable(spark, f"{root}/meta/rejected", REJECTED_SCHEMA, [BATCH_ID]).create(),
+            rewrites,
         )
 
     def seed(
@@ -245,6 +253,25 @@ def refresh_day(
     return mart.read()
 
 
+def compact_ods(lake: Lake) -> Lake:
+    """Rewrite the operational table with one folder per batch, not per batch and date; return the lake as it is then.
+
+    Daily loads leave a small file for each date that a batch touches. The new files are written
+    to a folder of their own. Only when they are complete does the lake turn to them, by one
+    row in its table of rewrites, which also tells the number of files before and after. So a
+    rewrite that stops halfway changes nothing. The old folder stays, for readers that began
+    earlier; delete it when they are done. A batch loaded later still replaces exactly its rows.
+    """
+    folder = f"quake-{uuid.uuid4().hex[:12]}"
+    target = L.ods_layer(lake.spark, lake.root, folder, [BATCH_ID])
+    target.append(lake.ods.read())
+    files = [t.read().select("_metadata.file_path").distinct().count() for t in (lake.ods, target)]
+    row = lake.spark.range(1).select(F.current_timestamp().alias("written_at"), F.lit(files[0]).alias("files_before"), F.lit(files[1]).alias("files_after"), F.lit(folder).alias("folder"))
+    lake.rewrites.append(row)
+    log.info("operational table rewritten: %d files, then %d", *files)
+    return Lake.open(lake.spark, lake.root)
+
+
 def backfill(lake: Lake, ods: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
     """Refresh both marts for every date in ``[first, last]`` in one pass.
 

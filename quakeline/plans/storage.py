@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quakeline.operators import marts, runlog
+from quakeline.operators import marts, rolling, runlog
 from quakeline.operators.transforms import to_ods_rows
 from quakeline.plans import pipeline as P
 from quakeline.schema import BATCH_ID, EVENT_DATE
@@ -177,6 +177,23 @@ def load_ods_batches(spark: SparkSession, root: str) -> DataFrame:
     return lake.ods.read()
 
 
+def compact_ods(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Rewrite a lake's operational table, left in many small files by daily loads, into few; read it back.
+
+    ``folder`` is a lake that lasts. By default a new one takes over the tables under ``root``.
+    """
+    ensure_utc(spark)
+    return P.compact_ods(P.lasting_lake(spark, root, folder or new_run_dir(spark, "compact"))).ods.read()
+
+
+def rolling_distinct_events(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct events of the last 7 and 30 days for every date, from one stored sketch per date."""
+    lake = _start(spark, "rolling")
+    sketches = rolling.sketch_layer(spark, lake.root)
+    rolling.renew_sketches(sketches, read_table(spark, root, "quake_ods"))
+    return rolling.rolling_distinct_events(sketches.read())
+
+
 def gated_ods_load(spark: SparkSession, root: str) -> DataFrame:
     """Load only raw batches whose landing succeeded in the run log, then read the table back."""
     lake = _start(spark, "gated_load").seed(ods=read_table(spark, root, "quake_ods"))

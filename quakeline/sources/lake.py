@@ -133,7 +133,7 @@ class PartitionedTable:
     # -- reads -------------------------------------------------------------
     def read(self) -> DataFrame:
         """All rows, columns in the declared order; partition filters prune folders."""
-        return self.spark.table(self.name).select(self.schema.fieldNames())
+        return self.spark.table(self.name).select(*self.schema.fieldNames())
 
     def partitions(self, where: dict[str, Iterable] | None = None) -> DataFrame:
         """Partition values present in the table, from the catalog, optionally restricted.
@@ -215,9 +215,9 @@ def raw_rows(raw: DataFrame, *added: str) -> DataFrame:
     return raw.select(*RAW_SCHEMA.fieldNames(), *[F.try_element_at(F.col(ADDED), F.lit(name)).alias(name) for name in added])
 
 
-def ods_layer(spark: SparkSession, root: str, table: str = "quake") -> PartitionedTable:
-    """The operational table, partitioned by UTC event date and batch."""
-    return PartitionedTable(spark, f"{root}/ods/{table}", ODS_SCHEMA, [EVENT_DATE, BATCH_ID]).create()
+def ods_layer(spark: SparkSession, root: str, table: str = "quake", partition_cols: Sequence[str] = (EVENT_DATE, BATCH_ID)) -> PartitionedTable:
+    """The operational table, by default partitioned by UTC event date and batch."""
+    return PartitionedTable(spark, f"{root}/ods/{table}", ODS_SCHEMA, partition_cols).create()
 
 
 def count_mart_layer(spark: SparkSession, root: str) -> PartitionedTable:
