@@ -107,6 +107,6 @@ def test_lines_of_the_wrong_width_are_kept(spark):
     """Bodies made up for the test: names that clash, a short and a long line, an open quote."""
     bodies = ["id,mag,Mag,request_id\na,1,x,7\nb,2\nc,3,y,8,9\n", 'id,mag\nd,4\n"e,5\nf,6\n']
     rows = jobs.feed.infer_scan(_responses(spark, [(200, body) for body in bodies]))
-    assert rows.columns == ["request_id", BATCH_ID, "odd_fields", "mag", "id", "mag_2", "request_id_2"] or "mag_2" in [c.lower() for c in rows.columns]
+    assert rows.columns == ["request_id", BATCH_ID, "odd_fields", "Mag", "id", "mag_2", "request_id_2"]
     found = {tuple(r.odd_fields) if r.odd_fields else r.id for r in rows.collect()}
     assert {"a", "d", "f", ("b", "2"), ("c", "3", "y", "8", "9")} <= found and len(found) == 6
