@@ -7,8 +7,8 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quakeline.operators import activity, aftershocks, history
-from quakeline.session import checkpoint_root, ensure_utc
+from quakeline.operators import activity, aftershocks, history, swarms
+from quakeline.session import checkpoint_root, ensure_utc, new_run_dir
 from quakeline.sources.tables import read_table
 
 
@@ -38,6 +38,17 @@ def mark_aftershocks(spark: SparkSession, root: str) -> DataFrame:
     return aftershocks.mark_aftershocks(aftershocks.current_earthquakes(_read(spark, root, "quake_ods")))
 
 
+def find_swarms(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Earthquake swarms over the current version of every event, one row each.
+
+    The events of each swarm are written to the new folder ``folder``, by default one of this run.
+    """
+    events = aftershocks.current_earthquakes(_read(spark, root, "quake_ods"))
+    folder = folder or f"{new_run_dir(spark, 'swarms')}/members"
+    swarms.find_swarms(events).write.parquet(folder)
+    return swarms.summarize_swarms(spark.read.parquet(folder))
+
+
 def daily_strongest_event(spark: SparkSession, root: str) -> DataFrame:
     """The strongest event of each date, with its place, network and magnitude scale."""
     return activity.daily_strongest_event(_read(spark, root, "quake_ods"))
