@@ -262,9 +262,14 @@ def compact_ods(lake: Lake) -> Lake:
     rewrite that stops halfway changes nothing. The old folder stays, for readers that began
     earlier; delete it when they are done. A batch loaded later still replaces exactly its rows.
     """
+    return rewrite_ods(lake, lake.ods.read())
+
+
+def rewrite_ods(lake: Lake, rows: DataFrame) -> Lake:
+    """Put ``rows`` in place of the operational table, in a new folder, as :func:`compact_ods` tells."""
     folder = f"quake-{uuid.uuid4().hex[:12]}"
     target = L.ods_layer(lake.spark, lake.root, folder, [BATCH_ID])
-    target.append(lake.ods.read())
+    target.append(rows)
     files = [t.read().select("_metadata.file_path").distinct().count() for t in (lake.ods, target)]
     row = lake.spark.range(1).select(F.current_timestamp().alias("written_at"), F.lit(files[0]).alias("files_before"), F.lit(files[1]).alias("files_after"), F.lit(folder).alias("folder"))
     lake.rewrites.append(row)

@@ -172,18 +172,19 @@ class PartitionedTable:
         with partitioned_write(self.spark):
             self._aligned(rows).hint("rebalance", *self.partition_cols).write.insertInto(self.name, overwrite=False)
 
-    def overwrite_partitions(self, rows: DataFrame, replace: dict[str, Iterable] | None = None) -> None:
+    def overwrite_partitions(self, rows: DataFrame, replace: dict[str, Iterable] | DataFrame | None = None) -> None:
         """Replace the partitions present in ``rows``; keep all others.
 
         ``replace`` names partition values (for example the batch ids being
         reloaded) whose existing partitions must all end up holding only the
-        new rows: those the new rows no longer cover are emptied too.
+        new rows: those the new rows no longer cover are emptied too. It may
+        also be a table of whole partitions, with their partition columns.
         """
         aligned = self._aligned(rows)
         stale: list[tuple] = []
-        if replace:
+        if replace is not None:
             new_parts = aligned.select(*self.partition_cols).distinct().alias("new")
-            old_parts = self.partitions(replace).alias("old")
+            old_parts = (replace if isinstance(replace, DataFrame) else self.partitions(replace)).alias("old")
             # a partition of rows without a date is one like any other
             same = [F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")) for c in self.partition_cols]
             stale = [tuple(r) for r in old_parts.join(new_parts, same, "left_anti").collect()]
@@ -192,6 +193,16 @@ class PartitionedTable:
         for values in stale:
             self._empty_partition(values)
 
+    def remove(self, keys: DataFrame) -> None:
+        """Take out the rows whose values in the columns of ``keys`` occur there, rewriting only their partitions."""
+        found = self.read().join(keys, keys.columns, "left_semi")
+        touched = found.select(*self.partition_cols).distinct().checkpoint(eager=True)
+        if touched.isEmpty():
+            return
+        same = [F.col(f"stored.{c}").eqNullSafe(F.col(f"touched.{c}")) for c in self.partition_cols]
+        stored = self.read().alias("stored").join(touched.alias("touched"), same, "left_semi")
+        self.overwrite_partitions(stored.join(keys, keys.columns, "left_anti"), touched)
+
     def _empty_partition(self, values: tuple) -> None:
         spec = ", ".join(f"`{c}` = {_sql_literal(v)}" for c, v in zip(self.partition_cols, values))
         data = [f for f in self.table_schema.fields if f.name not in self.partition_cols]
