@@ -22,8 +22,8 @@ from quakeline.sources.tables import read_table
 
 #: Vectors in a block at most, about.
 BLOCK = 4096
-#: Pivots at most. They only route vectors: any choice gives the same links.
-PIVOTS = 64
+#: Pivots at most, and numbers in all of them together. They only route vectors: any choice gives the same links.
+PIVOTS, PIVOT_NUMBERS = 4096, 1 << 20
 SLACK = 1e-9
 
 
@@ -53,45 +53,57 @@ def similar_vectors(vectors: DataFrame, id_col: str, vector_col: str, group_col:
     )
 
 
-def _linked(classes: DataFrame, cosine: float, block: int) -> DataFrame:
-    """Rows ``(a, b, n)``: ``a`` links with vectors of ``n`` rows, and with ``b`` or one it is linked to."""
+def meetings(classes: DataFrame, cosine: float, block: int) -> DataFrame:
+    """Copies of the vectors ``(g, rep, copies, v)``, one for each pair of blocks that a vector has to take part in.
+
+    Pivots grow in number with the largest group, so that cells keep their size. A vector visits
+    another cell only if a partner can lie there: the cell's pivot is then at most twice the
+    link distance farther than its own, and its distance at most the cell's radius and one link.
+    """
     unit = classes.select("g", "rep", "copies", "v", F.size("v").alias("dim"))
-    largest = unit.groupBy("g", "dim").count().agg(F.max("count")).first()[0] or 0
-    wanted = int(np.clip(-(-largest // block), 1, PIVOTS))
-    # a bounded sample: PIVOTS vectors at most, of the most common length
-    chosen = unit.orderBy(F.xxhash64("rep")).limit(wanted).collect()
-    pivots = np.array([_unit(r["v"]) for r in chosen if r["dim"] == chosen[0]["dim"]]).reshape(-1, chosen[0]["dim"] if chosen else 1)
+    largest = unit.groupBy("g", "dim").count().agg(F.max_by(F.struct("count", "dim"), "count")).first()[0]
+    size, dim = largest or (0, 1)
+    wanted = int(np.clip(-(-size // block), 1, max(1, min(PIVOTS, PIVOT_NUMBERS // dim))))
+    chosen = unit.where(F.col("dim") == dim).select("v").orderBy(F.xxhash64("rep")).limit(wanted).collect()
+    pivots = np.array([_unit(r["v"]) for r in chosen]).reshape(-1, dim)
     reach = float(np.sqrt(max(0.0, 2 - 2 * cosine))) + SLACK
 
     def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            near = np.zeros((len(rows), len(pivots)))
-            for i, v in enumerate(rows["v"]):
-                if len(v) == pivots.shape[1]:
-                    near[i] = _distance(pivots @ _unit(v))
-            rows["home"] = near.argmin(1)
-            rows["near"] = list(near)
-            yield rows
+        for rows in (part.iloc[i : i + 512] for part in batches for i in range(0, len(part), 512)):
+            # vectors of a length without pivots share one cell
+            visits = [[{"cell": 0, "gap": 0.0}]] * len(rows)
+            home, near = np.zeros(len(rows), np.int32), np.zeros(len(rows))
+            at = np.flatnonzero(rows["dim"] == dim)
+            if len(at):
+                gaps = _distance(np.array([_unit(v) for v in rows["v"].iloc[at]]) @ pivots.T)
+                home[at], near[at] = gaps.argmin(1), gaps.min(1)
+                for i, gap in zip(at, gaps, strict=True):
+                    # the margin is far above the error of a distance near zero
+                    visits[i] = [{"cell": int(c), "gap": float(gap[c])} for c in np.flatnonzero(gap <= near[i] + 2 * reach + 1e-6)]
+            yield rows.assign(home=home, near=near, visits=visits)
 
     columns = ", ".join(f"{name} {kind}" for name, kind in unit.dtypes)
-    routed = settle(unit.mapInPandas(route, f"{columns}, home int, near array<double>"), "routed")
-    radius = {r["home"]: r["r"] for r in routed.groupBy("home").agg(F.max(F.expr("near[home]")).alias("r")).collect()}
-    radii = F.array(*(F.lit(float(radius.get(i, -9.0))) for i in range(len(pivots))))
-    subs = routed.groupBy("g", "dim", "home").agg(F.ceil(F.count("*") / block).cast("int").alias("subs"))
+    routed = settle(unit.mapInPandas(route, f"{columns}, home int, near double, visits array<struct<cell:int,gap:double>>"), "routed")
+    cells = settle(routed.groupBy("g", "dim", "home").agg(F.ceil(F.count("*") / block).cast("int").alias("subs"), F.max("near").alias("radius")), "cells")
+    visited = cells.toDF("g", "dim", "cell", "parts", "radius")
 
     # blocks (home, sub); a pair of blocks is named by the lower one first
-    sub = F.pmod(F.xxhash64("rep"), F.col("subs")).cast("int")
-    placed = routed.join(subs, ["g", "dim", "home"]).withColumn("sub", sub).withColumn("radii", radii)
-    others = subs.select("g", "dim", F.struct("home", "subs").alias("o")).groupBy("g", "dim").agg(F.collect_list("o").alias("blocks"))
-    met = (
-        placed.join(others, ["g", "dim"])
-        .withColumn("o", F.explode(F.filter("blocks", lambda o: F.element_at("near", o["home"] + 1) <= F.element_at("radii", o["home"] + 1) + reach)))
-        .withColumn("osub", F.explode(F.sequence(F.lit(0), F.col("o.subs") - 1)))
-        .withColumn("me", F.struct("home", "sub"))
-        .withColumn("other", F.struct(F.col("o.home").alias("home"), F.col("osub").alias("sub")))
+    return (
+        routed.join(cells.drop("radius"), ["g", "dim", "home"])
+        .withColumn("me", F.struct("home", F.pmod(F.xxhash64("rep"), F.col("subs")).cast("int").alias("sub")))
+        .select("g", "dim", "rep", "copies", "v", "me", F.inline("visits"))
+        .join(visited, ["g", "dim", "cell"])
+        .where(F.col("gap") <= F.col("radius") + reach)
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .withColumn("other", F.struct(F.col("cell").alias("home"), F.col("part").alias("sub")))
         .select("g", "dim", F.least("me", "other").alias("low"), F.greatest("me", "other").alias("high"), (F.col("me") > F.col("other")).alias("second"), "rep", "copies", "v")
     )
 
+
+def _linked(classes: DataFrame, cosine: float, block: int) -> DataFrame:
+    """Rows ``(a, b, n)``: ``a`` links with vectors of ``n`` rows, and with ``b`` or one it is linked to."""
+    met = meetings(classes, cosine, block)
+
     def link(rows: pd.DataFrame) -> pd.DataFrame:
         same = bool(rows["low"].iloc[0] == rows["high"].iloc[0])
         first, second = rows[~rows["second"]], rows[rows["second"]]

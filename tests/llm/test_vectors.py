@@ -3,7 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quakeline.llm.pivot_search import search
-from quakeline.llm.vector_dedup import similar_vectors
+from quakeline.llm.vector_dedup import meetings, similar_vectors
 
 SCHEMA = "vec_id long, v array<float>, label int, n string"
 
@@ -41,6 +41,16 @@ def test_links_match_all_pairs(spark, block):
     assert {r.vec_id: (r.n_links, r.component_id, r.kept) for r in found} == {i: (links[i], label[i], label[i] == i) for i in links}
 
 
+def test_copies_stay_level_as_a_clustered_table_grows(spark):
+    def copies(clusters):
+        r = np.random.default_rng(3)
+        centres = r.normal(size=(clusters, 8))
+        rows = [(1, i, 1, (centres[i % clusters] + r.normal(size=8) * 0.01).tolist()) for i in range(20 * clusters)]
+        return meetings(spark.createDataFrame(rows, "g int, rep long, copies long, v array<double>"), 0.999, 20).count() / len(rows)
+
+    assert copies(160) < 1.5 * copies(20)
+
+
 @pytest.mark.parametrize("block", [20_000, 37])
 def test_search_matches_brute_force(spark, block):
     rows = made_up_vectors(block)
