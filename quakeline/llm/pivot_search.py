@@ -4,9 +4,10 @@ The index keys every vector by its nearest pivot and its distance from it, and s
 vectors in that order, in blocks of even size. Within a block, a run of neighbouring keys
 is an annulus around a pivot. By the triangle inequality, the distance between a query and
 an annulus has a lower bound, and with the largest norm in the annulus that bounds every
-score in it. A query first searches the block that promises most, then only those blocks
-that could still beat its best scores, and expands annuli in a block in order of promise
-until none can.
+score in it. Neighbouring blocks form groups with bounds of their own, few enough to hold in
+every task. A query looks into the group that promises most and searches its best block, then
+only those groups and blocks that could still beat its best scores. In a block it expands annuli
+in order of promise until none can.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from quakeline.sources.tables import read_table
 PIVOTS = 64
 #: Vectors in a block of the index, in an annulus, and queries that meet a block in one task.
 BLOCK, ANNULUS, QUERIES = 20_000, 512, 10_000
+#: Groups of neighbouring blocks at most. Their bounds go to every task: a few numbers a group and pivot.
+GROUPS = 16_384
 
 
 def search(vectors: DataFrame, id_col: str, vector_col: str, is_query: Column, k: int = 5, scale: int = 256, block: int = BLOCK) -> DataFrame:
@@ -47,29 +50,53 @@ def search(vectors: DataFrame, id_col: str, vector_col: str, is_query: Column, k
         .select("id", "asks", F.transform("x", lambda x: F.floor(x * scale).cast("double")).alias("v"), F.size("x").alias("dim"))
     )
     index = _index(rows, block)
-    annuli = index.groupBy("block", "dim", "pivot").agg(F.min("near").alias("inner"), F.max("near").alias("outer"), F.max("norm").alias("norm"), F.count("*").alias("size"))
+    annuli = settle(index.groupBy("block", "dim", "pivot").agg(F.min("near").alias("inner"), F.max("near").alias("outer"), F.max("norm").alias("norm")), "annuli")
     query = index.where("asks").select(F.col("id").alias("query_id"), "dim", F.col("v").alias("q"), F.col("norm").alias("qnorm"), "far")
-    # every query against the summaries of the blocks, not their rows
-    gap = F.greatest(F.lit(0.0), F.col("inner") - F.element_at("far", F.col("pivot") + 1), F.element_at("far", F.col("pivot") + 1) - F.col("outer"))
-    most = (F.pow("qnorm", F.lit(2)) + F.pow("norm", F.lit(2)) - F.pow(gap, F.lit(2))) / 2 + 0.01
-    bounds = query.join(annuli, "dim").groupBy("query_id", "block").agg(F.max(most).alias("bound"))
-    bounds = settle(bounds, "bounds")
-    first = bounds.groupBy("query_id").agg(F.max_by("block", F.struct("bound", "block")).alias("block"))
+    start = query.select("query_id", "dim", "qnorm", "far").withColumn("least", F.lit(float("-inf")))
+    first = promising_blocks(start, annuli, best_only=True).groupBy("query_id").agg(F.max_by("block", F.struct("bound", "block")).alias("block"))
+    first = settle(first, "first_blocks")
     found = settle(_search_blocks(index, query.join(first, "query_id").withColumn("least", F.lit(float("-inf"))), k), "found")
-    least = found.groupBy("query_id").agg(F.count("*").alias("n"), F.min("score").alias("low"))
-    rest = (
-        bounds.join(first.withColumnRenamed("block", "done"), "query_id")
-        .where("block <> done")
-        .join(least, "query_id", "left")
-        .withColumn("least", F.when(F.col("n") >= k, F.col("low").cast("double")).otherwise(F.lit(float("-inf"))))
-        .where("bound >= least")
-        .select("query_id", "block", "least")
-    )
+    scores = found.groupBy("query_id").agg(F.count("*").alias("n"), F.min("score").cast("double").alias("low"))
+    least = F.when(F.col("n") >= k, F.col("low")).otherwise(F.lit(float("-inf")))
+    open_queries = start.drop("least").join(scores, "query_id", "left").withColumn("least", least).drop("n", "low")
+    rest = promising_blocks(open_queries, annuli).select("query_id", "block", "least").distinct().join(first, ["query_id", "block"], "left_anti")
     matches = found.unionByName(_search_blocks(index, query.join(rest, "query_id"), k))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return matches.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", F.col("id").alias(id_col), "score")
 
 
+def promising_blocks(queries: DataFrame, annuli: DataFrame, best_only: bool = False, groups: int = GROUPS) -> DataFrame:
+    """Blocks, with the ``bound`` of each annulus, where a query may find a score of ``least`` or more.
+
+    Queries meet the bounds of whole groups first, and the annuli of a group only if it can hold
+    such a score; with ``best_only``, only those of the group that promises most.
+    """
+    last = annuli.agg(F.max("block")).first()[0] or 0
+    group = F.floor(F.col("block") / (last // groups + 1)).cast("int")
+    grouped = annuli.withColumn("group", group)
+    held = grouped.groupBy("group", "dim", "pivot").agg(F.min("inner").alias("inner"), F.max("outer").alias("outer"), F.max("norm").alias("norm")).toPandas()
+    by_dim = {int(dim): part.reset_index(drop=True) for dim, part in held.groupby("dim")}
+
+    def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for dim, asked in batch.groupby("dim"):
+                g = by_dim[dim]
+                step = max(1, (1 << 21) // len(g))
+                for part in (asked.iloc[i : i + step] for i in range(0, len(asked), step)):
+                    far = np.stack(part["far"])[:, g["pivot"]]
+                    gap = np.maximum(0, np.maximum(g["inner"].to_numpy() - far, far - g["outer"].to_numpy()))
+                    bound = (part["qnorm"].to_numpy()[:, None] ** 2 + g["norm"].to_numpy() ** 2 - gap**2) / 2 + 0.01
+                    x, y = (np.arange(len(part)), bound.argmax(1)) if best_only else np.nonzero(bound >= part["least"].to_numpy()[:, None])
+                    yield part.iloc[x].assign(group=g["group"].to_numpy()[y], pivot=g["pivot"].to_numpy()[y])
+
+    columns = ", ".join(f"{name} {kind}" for name, kind in queries.dtypes)
+    chosen = queries.mapInPandas(choose, f"{columns}, group int, pivot int")
+    chosen = chosen.select("query_id", "dim", "qnorm", "least", "group", "pivot", F.element_at("far", F.col("pivot") + 1).alias("gone"))
+    gap = F.greatest(F.lit(0.0), F.col("inner") - F.col("gone"), F.col("gone") - F.col("outer"))
+    bound = (F.pow("qnorm", F.lit(2)) + F.pow("norm", F.lit(2)) - F.pow(gap, F.lit(2))) / 2 + 0.01
+    return chosen.join(grouped, ["group", "dim", "pivot"]).withColumn("bound", bound).where("bound >= least").select("query_id", "block", "least", "bound")
+
+
 def _index(rows: DataFrame, block: int) -> DataFrame:
     """Vectors with their pivot, distance and block, stored in key order."""
     rows = settle(rows, "integer_vectors")

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from quakeline.llm.pivot_search import search
+from quakeline.llm.pivot_search import promising_blocks, search
 from quakeline.llm.vector_dedup import meetings, similar_vectors
 
 SCHEMA = "vec_id long, v array<float>, label int, n string"
@@ -66,6 +66,23 @@ def test_search_matches_brute_force(spark, block):
     assert len(found) == len(want)
 
 
+def test_groups_of_blocks_rule_out_no_block_that_can_win(spark):
+    r = np.random.default_rng(5)
+    rings = [(b, 4, b // 20, float(b % 20), float(b % 20 + 1), float(r.uniform(20, 30))) for b in range(60)]
+    annuli = spark.createDataFrame(rings, "block int, dim int, pivot int, inner double, outer double, norm double")
+    asked = [(i, 4, float(r.uniform(20, 30)), r.uniform(0, 25, 3).tolist(), float(r.uniform(500, 700))) for i in range(40)]
+    queries = spark.createDataFrame(asked, "query_id long, dim int, qnorm double, far array<double>, least double")
+    want = set()
+    for i, _, qnorm, far, least in asked:
+        for b, _, p, inner, outer, norm in rings:
+            if (qnorm**2 + norm**2 - max(0, inner - far[p], far[p] - outer) ** 2) / 2 + 0.01 >= least:
+                want.add((i, b))
+    for groups in (7, 1000):
+        found = promising_blocks(queries, annuli, groups=groups).collect()
+        assert {(f.query_id, f.block) for f in found} == want
+        assert len(found) == len(want)
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert similar_vectors(none, "vec_id", "v", "label").collect() == []
