@@ -22,6 +22,7 @@ from quakeline.schema import (
     ODS_RENAMES,
     ODS_ROW_SCHEMA,
 )
+from quakeline.session import checkpoint_root
 
 log = logging.getLogger(__name__)
 
@@ -113,12 +114,14 @@ def filter_day(ods: DataFrame, day: dt.date | str, prune_partitions: bool = Fals
 
 
 def preview_limit(rows: DataFrame, n: int = 5, label: str = "") -> DataFrame:
-    """Take at most ``n`` rows and log them as a readability check.
+    """Take at most ``n`` rows, log them as a readability check, and return those same rows.
 
     The limit runs before anything reaches the driver, so the preview reads
     only as many files as it needs.
     """
-    head = rows.limit(n)
+    checkpoint_root(rows.sparkSession)
+    # a limit may pick other rows each time it runs, so its rows are kept
+    head = rows.limit(n).checkpoint(eager=True)
     sample = head.collect()
     log.info("preview %s: %d row(s)", label, len(sample))
     for row in sample:

@@ -143,9 +143,10 @@ def preview_rows(rows: DataFrame, n: int = PREVIEW_ROWS, key: str = BATCH_ID) ->
 
 
 def preview_batches(ods: L.PartitionedTable, batch_ids: list[str], n: int = PREVIEW_ROWS) -> None:
-    """Log at most ``n`` stored rows of each loaded batch, in one small aggregation job."""
+    """Log at most ``n`` stored rows of each loaded batch, read from one file of each."""
     loaded = ods.read().where(F.col(BATCH_ID).isin(batch_ids))
-    for row in preview_rows(loaded, n).collect():
+    files = [r[1] for r in loaded.groupBy(BATCH_ID).agg(F.min("_metadata.file_path")).collect()]
+    for row in preview_rows(loaded.where(F.col("_metadata.file_path").isin(files)), n).collect():
         log.info("preview %s: %s", row[BATCH_ID], row.asDict())
 
 

@@ -9,6 +9,7 @@ first, then the job's own step runs against the stored layers.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -163,17 +164,19 @@ def object_store_roundtrip(spark: SparkSession, root: str, uri: str | None = Non
     return L.read_object_store(spark, target, store)
 
 
-def ods_append(spark: SparkSession, root: str) -> DataFrame:
-    """The operational table plus every raw batch appended through the operational column list."""
+def ods_append(spark: SparkSession, root: str, batch_ids: Iterable[str] | None = None) -> DataFrame:
+    """The operational table plus raw batches, by default all, appended through the operational column list."""
     ensure_utc(spark)
-    ods = read_table(spark, root, "quake_ods")
-    return ods.unionByName(to_ods_rows(read_table(spark, root, "quake_raw")))
+    raw = read_table(spark, root, "quake_raw")
+    if batch_ids is not None:
+        raw = raw.where(F.col(BATCH_ID).isin(list(batch_ids)))
+    return read_table(spark, root, "quake_ods").unionByName(to_ods_rows(raw))
 
 
-def load_ods_batches(spark: SparkSession, root: str) -> DataFrame:
-    """Store the operational table, load every raw batch into it (replacing each), read it back."""
+def load_ods_batches(spark: SparkSession, root: str, batch_ids: Iterable[str] | None = None) -> DataFrame:
+    """Store the operational table, load raw batches, by default all, into it (replacing each), read it back."""
     lake = _start(spark, "load_ods").seed(ods=read_table(spark, root, "quake_ods"))
-    P.load_batches(lake, read_table(spark, root, "quake_raw"))
+    P.load_batches(lake, read_table(spark, root, "quake_raw"), batch_ids)
     return lake.ods.read()
 
 
