@@ -91,13 +91,17 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str, text_col: st
 
     Of ``labels``, rows marked 1 give the toxic sample, and all known marks give the share
     of toxic texts. The unlabelled sample comes from ``docs`` without regard to labels.
+    A text counts once, however many copies it has, and is toxic if any copy is marked so.
     With no toxic text to learn from, every score is 0.
     """
     known = labels.where(learnable & F.col(label_col).isNotNull()).select(F.col(id_col).alias("id"), (F.col(label_col) == 1).alias("toxic"))
-    prior = known.agg(F.avg(F.col("toxic").cast("double"))).first()[0] or 0.0
-    by_hash = lambda ids, n: ids.distinct().orderBy(F.xxhash64("id"), "id").limit(n)
-    toxic = by_hash(known.where("toxic").select("id"), TOXIC_SAMPLE).withColumn("toxic", F.lit(True))
-    other = by_hash(docs.where(learnable).select(F.col(id_col).alias("id")), UNLABELLED_SAMPLE).withColumn("toxic", F.lit(False))
+    held = docs.where(learnable).select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("print"))
+    texts = held.join(known, "id", "left").groupBy("print").agg(F.min("id").alias("id"), F.min(F.when(F.col("toxic"), F.col("id"))).alias("marked"), F.max("toxic").alias("toxic"))
+    texts = settle(texts, "distinct_texts")
+    prior = texts.agg(F.avg(F.col("toxic").cast("double"))).first()[0] or 0.0
+    by_hash = lambda ids, n: ids.where("id IS NOT NULL").orderBy(F.xxhash64("print"), "print").limit(n).select("id").distinct()
+    toxic = by_hash(texts.select("print", F.col("marked").alias("id")), TOXIC_SAMPLE).withColumn("toxic", F.lit(True))
+    other = by_hash(texts.select("print", "id"), UNLABELLED_SAMPLE).withColumn("toxic", F.lit(False))
     # at most TOXIC_SAMPLE + UNLABELLED_SAMPLE ids
     chosen = F.broadcast(toxic.unionByName(other))
 

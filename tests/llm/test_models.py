@@ -44,6 +44,18 @@ def test_risk_is_corrected_for_toxic_texts_among_unlabelled_ones():
     assert ((clean[1500:] @ w + b) < 0).mean() > 0.97
 
 
+def test_copies_of_one_toxic_text_do_not_crowd_out_others(spark, monkeypatch):
+    """Made-up words stand for toxic ones: one text has 300 copies, 40 others share another word."""
+    monkeypatch.setattr(toxicity, "TOXIC_SAMPLE", 41)
+    r = random.Random(4)
+    plain = lambda: " ".join(r.choice("able baker charlie delta easy fox george how".split()) for _ in range(20))
+    texts = [("copied grumblefist text", 1)] * 300 + [(plain() + " snarkwort", 1) for _ in range(40)] + [(plain(), 0) for _ in range(400)]
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(texts)], "id long, text string").repartition(3)
+    labels = spark.createDataFrame([(i, m) for i, (_, m) in enumerate(texts)], "id long, toxic int")
+    model = toxicity.learn_toxicity(docs, labels, "id", "text", "toxic", F.lit(True))
+    assert min(model.score(plain() + " snarkwort") for _ in range(20)) > max(model.score(plain()) for _ in range(20))
+
+
 def test_odd_rows_are_scored(spark):
     docs = spark.createDataFrame(ODD, "id long, text string, score string").repartition(2)
     labels = spark.createDataFrame([(1, 1), (3, 1), (4, None), (5, 0)], "id long, toxic int")
