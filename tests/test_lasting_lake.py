@@ -6,11 +6,12 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from oracle import assert_same_rows, duck, rows_of_spark
 from quakeline.plans import feed as jobs
 from quakeline.plans import pipeline as P
-from quakeline.schema import BATCH_ID, FEED_NAMES
+from quakeline.schema import BATCH_ID, FEED_NAMES, ODS_SCHEMA
 from quakeline.session import new_run_dir
 from quakeline.sources.tables import read_table
 from test_feed import GOOD, HEADER, _responses
@@ -91,6 +92,26 @@ def test_catching_up_in_place(spark, data_dir, folder):
     assert layers() == before
 
 
+def test_windows_without_a_common_date_run_together(spark):
+    """Days of made-up rows: what is stored with its date, what is loaded, and a row stored under a wrong date."""
+    rows = lambda *days: spark.createDataFrame([(b, dt.datetime(2026, 1, d, 12, tzinfo=dt.timezone.utc)) for b, d in days], "batch_id string, time timestamp")
+    full = lambda df: df.select(*[F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in ODS_SCHEMA])
+    stored = full(rows(("a", 1), ("b", 2), ("x", 9)).withColumn("event_date", F.expr("CASE batch_id WHEN 'x' THEN DATE '2026-01-05' ELSE CAST(time AS DATE) END")))
+    lake = P.Lake.open(spark, new_run_dir(spark, "apart")).seed(ods=stored)
+    # b had the date that c gets; d reads the date under which a row of the 9th is stored, and e writes it
+    groups = P.batches_apart(lake, rows(("a", 1), ("b", 3), ("c", 2), ("d", 9), ("e", 5)), "abcde")
+    assert groups == [["a", "b", "d"], ["c", "e"]]
+
+
+def test_catching_up_parses_all_responses_at_once(spark, data_dir, monkeypatch):
+    calls, parse = [], jobs.feed.accepted_rows
+    monkeypatch.setattr(jobs.feed, "accepted_rows", lambda responses: calls.append(1) or parse(responses))
+    mode = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    assert jobs.catch_up_lake(spark, os.path.join(data_dir, "sf0.001")).count() > 0
+    assert len(calls) == 1
+    assert spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled") == mode
+
+
 def test_refresh_reads_the_partitions_that_hold_a_date(spark, data_dir):
     ods = read_table(spark, os.path.join(data_dir, "odd"), "quake_ods").where("time IS NOT NULL")
     # event dates made wrong or missing for the test
