@@ -1,32 +1,43 @@
 """Find swarms: groups of events crowded together in space and time.
 
 An event is dense if enough others are near it, and dense events that are near each other form one
-swarm. Space and time are cut into cells so small that all events of a cell are near each other. So
-a cell with enough events is dense as a whole, and its events are never compared among themselves:
-the more crowded a swarm is, the less there is to compare.
+swarm. The world is cut into tiles, each with the events around it, so that a tile tells on its own
+which of its events are dense and how they hang together. Only the names of these parts, and the
+cells that several tiles see, are needed to join parts to swarms. Crowded tiles are cut smaller.
 
-* Events in cells with few events (``scattered``) are compared with all events around them.
-* Crowded cells are linked by comparing boxes around their events. A pair of boxes that is neither
-  clearly near nor clearly apart is compared event by event if small, or else cut into smaller boxes.
+Within a tile, events lie in cells so small that all events of a cell are near each other. A cell
+with enough events is dense as a whole, and its events are never compared among themselves: the
+more crowded a swarm is, the less there is to compare.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quakeline.operators.aftershocks import DAY_MICROS, EARTH_KM, distance_km
+from quakeline.operators.aftershocks import DAY_MICROS, EARTH_KM
 from quakeline.operators.profiles import LATEST_EVENT_REVISIONS_SQL
 
 #: Two events are near within this distance and time; a dense one has this many others near it.
 NEAR_KM, NEAR_MICROS, NEAR_EVENTS = 20.0, DAY_MICROS, 4
 #: Width of a cell: its diagonal stays just below ``NEAR_KM``.
 CELL_KM = 0.99999 * NEAR_KM / 3**0.5
-#: Events of one neighbourhood that one task compares with those around it.
-PART_EVENTS = 10_000
-#: Two boxes are compared event by event up to this many pairs.
-PAIRS = 2_500
+#: Width of the largest tiles, as a multiple of ``NEAR_KM`` and ``NEAR_MICROS``, and how often they are halved at most.
+TILE, HALVINGS = 128, 6
+#: Tiles with more events than this are halved along each axis.
+TILE_EVENTS = 100_000
+#: Pairs of events that a task compares at a time.
+PAIRS = 500_000
 AXES = ["x", "y", "z", "t"]
+#: Where an event lies: in a tile and around no other one, in a tile and around others, or around a tile.
+ALONE, SHARED, AROUND = 0, 1, 2
+#: What a tile tells: members of parts of swarms, and in further rows which part a cell has.
+PARTS = pa.schema({"part": pa.string(), "id": pa.string(), "t": pa.int64(), "mag": pa.float64(), "dense": pa.bool_(), "cell": pa.int64()})
 
 # DuckDB reference query, used as a test: every pair is compared.
 FIND_SWARMS_SQL = f"""
@@ -48,42 +59,26 @@ FROM members JOIN quakes USING (id) GROUP BY swarm_id
 """
 
 
-def find_swarms(events: DataFrame, pairs: int = PAIRS) -> DataFrame:
+def find_swarms(events: DataFrame, pairs: int = PAIRS, tile_events: int = TILE_EVENTS) -> DataFrame:
     """Which events belong to which swarm: ``swarm_id``, ``id``, ``time`` and ``mag``.
 
     ``events`` has one row per ``id``, with ``time``, ``latitude``, ``longitude`` and ``mag``. Rows
     without an id, a time or a place take no part. A swarm is named by the smallest id of its dense
     events. An event near a dense one belongs to its swarm, so one that is not dense itself may
-    belong to several. ``pairs`` bounds the comparisons event by event between two boxes.
+    belong to several. ``pairs`` bounds the pairs of events that a task compares at a time, and
+    tiles with more than ``tile_events`` events are cut smaller.
     """
-    latitude, longitude = F.radians("latitude"), F.radians("longitude")
-    placed = events.dropna(subset=["id", "time", "latitude", "longitude"]).select(
-        "id", "time", "mag", "latitude", "longitude",
-        F.unix_micros("time").alias("t"),
-        # a straight line is never longer than the way over the ground, and has no date line or poles
-        (EARTH_KM * F.cos(latitude) * F.cos(longitude)).alias("x"),
-        (EARTH_KM * F.cos(latitude) * F.sin(longitude)).alias("y"),
-        (EARTH_KM * F.sin(latitude)).alias("z"),
-    )
-    placed = placed.withColumn("cell", F.struct(*_cell(CELL_KM, NEAR_MICROS))).checkpoint(eager=True)
-    cells = placed.groupBy("cell").agg(F.count("*").alias("n"), F.min("id").alias("first"))
-    crowded = cells.where(F.col("n") > NEAR_EVENTS).select("cell", F.col("first").alias("crowd"))
-    # a node is a crowded cell, named by its smallest id, or a scattered event
-    placed = placed.join(crowded, "cell", "left").withColumn("node", F.coalesce("crowd", "id")).drop("cell").checkpoint(eager=True)
-
-    around = _nodes_around(placed).checkpoint(eager=True)
-    dense = around.groupBy("id").agg(F.sum("n").alias("n")).where(F.col("n") >= NEAR_EVENTS).select("id")
-    crowds = placed.where("crowd IS NOT NULL")
-    nodes = crowds.select("node").distinct().unionByName(dense.toDF("node")).checkpoint(eager=True)
-    reached = around.join(nodes, "node", "left_semi").select("id", "node")
-    links = reached.join(dense, "id", "left_semi").toDF("a", "b").unionByName(_linked_crowds(crowds, pairs))
-
-    swarm = nodes.join(connected(links), "node", "left").select("node", F.coalesce("root", "node").alias("swarm_id")).checkpoint(eager=True)
-    # a scattered event belongs to the swarms of the dense events near it, and to its own if it is dense
-    found = reached.unionByName(dense.select("id", F.col("id").alias("node"))).join(swarm, "node").select("swarm_id", "id").distinct()
-    scattered = found.join(placed.where("crowd IS NULL"), "id")
-    columns = ["swarm_id", "id", "time", "mag"]
-    return crowds.join(swarm, "node").select(*columns).unionByName(scattered.select(*columns))
+    columns = ["id", "time", "mag", "latitude", "longitude"]
+    placed = events.select(*columns).dropna(subset=["id", "time", "latitude", "longitude"]).checkpoint(eager=True)
+    schema = "part string, id string, t long, mag double, dense boolean, cell long"
+    found = _tiles(placed, tile_events).groupBy("tile").applyInArrow(lambda rows: _parts_of_tile(rows, pairs), schema).checkpoint(eager=True)
+
+    # all dense events of a cell are near each other, so parts that meet in a cell belong together
+    seen = found.where("cell IS NOT NULL").select("cell", "part").distinct()
+    links = seen.join(seen.groupBy("cell").agg(F.min("part").alias("least")), "cell").where("part <> least").select(F.col("part").alias("a"), F.col("least").alias("b"))
+    members = found.where("cell IS NULL").join(connected(links), F.col("part") == F.col("node"), "left")
+    members = members.select(F.coalesce("root", "part").alias("swarm_id"), "id", F.timestamp_micros("t").alias("time"), "mag", "dense").checkpoint(eager=True)
+    return members.where("dense").unionByName(members.where("NOT dense").dropDuplicates(["swarm_id", "id"])).drop("dense")
 
 
 def summarize_swarms(members: DataFrame) -> DataFrame:
@@ -116,76 +111,174 @@ def connected(links: DataFrame) -> DataFrame:
         edges = tied
 
 
-def _cell(km: float, micros: float, of: str = "") -> list[Column]:
-    """The cell that a position lies in, as one number for each axis."""
-    return [F.floor(F.col(of + c) / (micros if c == "t" else km)).alias(f"c{c}") for c in AXES]
-
-
-def _meet(a: DataFrame, b: DataFrame, km: float, micros: float, of: str = "") -> DataFrame:
-    """Pairs of rows of ``a`` and ``b`` that may lie within ``km`` and ``micros`` of each other on every axis.
+def _tiles(placed: DataFrame, most: int) -> DataFrame:
+    """Every event with each ``tile`` that it lies in or around, and where: ``ALONE``, ``SHARED`` or ``AROUND``.
 
-    Cells are twice as wide, so a row of ``a`` reaches two at most in each direction. A cell with
-    many rows of ``b`` is dealt over several tasks.
+    What lies around a tile reaches twice as far as two events are near, so all events near those
+    of the tile have their own neighbours there too.
     """
-    cell = [f"c{c}" for c in AXES]
-    b = b.select("*", *_cell(2 * km, 2 * micros, of))
-    parts = b.groupBy(*cell).agg(F.ceil(F.count("*") / PART_EVENTS).alias("parts"))
-    for c in AXES:
-        reach = micros if c == "t" else km
-        ends = [F.floor((F.col(of + c) + side * reach) / (2 * reach)) for side in (-1.000001, 1.000001)]
-        a = a.withColumn(f"c{c}", F.explode(F.sequence(*ends)))
-    a = a.join(parts, cell).withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-    b = b.join(parts, cell).withColumn("part", F.pmod(F.xxhash64(of + "x", of + "t", "node"), "parts"))
-    return a.alias("a").join(b.alias("b"), [*cell, "part"])
-
-
-def _near(a: str, b: str) -> Column:
-    """Whether two joined events are near each other; the cheap conditions come first."""
-    apart = lambda c: F.abs(F.col(f"{a}.{c}") - F.col(f"{b}.{c}"))
-    return (apart("t") <= NEAR_MICROS) & (apart("z") <= NEAR_KM) & (distance_km(a, b) <= NEAR_KM)
-
-
-def _nodes_around(placed: DataFrame) -> DataFrame:
-    """For each scattered event ``id``, the nodes with other events near it, and how many (``n``)."""
-    met = _meet(placed.where("crowd IS NULL"), placed, NEAR_KM, NEAR_MICROS)
-    return met.where((F.col("a.id") != F.col("b.id")) & _near("a", "b")).groupBy("a.id", "b.node").agg(F.count("*").alias("n"))
-
-
-def _cut(crowds: DataFrame, level: int) -> DataFrame:
-    """Events of crowded cells with the ``box`` that each lies in, after ``level`` cuts in half along each axis."""
-    box = lambda times: F.struct(*_cell(CELL_KM / 2**times, NEAR_MICROS / 2**times))
-    return crowds.select("*", box(level).alias("box"), box(max(level - 1, 0)).alias("outer"))
-
-
-def _boxes(crowds: DataFrame, level: int) -> DataFrame:
-    """Boxes of events: their number, one of them, and the lowest and highest position on each axis."""
-    sides = [f(c).alias(f"{name}_{c}") for c in AXES for name, f in (("low", F.min), ("high", F.max))]
-    one = F.min(F.struct("id", "latitude", "longitude", "z", "t")).alias("one")
-    return _cut(crowds, level).groupBy("node", "outer", "box").agg(F.count("*").alias("n"), one, *sides).checkpoint(eager=True)
-
-
-def _linked_crowds(crowds: DataFrame, pairs: int) -> DataFrame:
-    """Pairs of crowded cells, ``a`` and ``b``, that have events near each other."""
-    gap = lambda c: F.greatest(F.col(f"a.low_{c}") - F.col(f"b.high_{c}"), F.col(f"b.low_{c}") - F.col(f"a.high_{c}"), F.lit(0))
-    may_link = (gap("t") <= NEAR_MICROS) & (gap("x") ** 2 + gap("y") ** 2 + gap("z") ** 2 <= (NEAR_KM + 1e-6) ** 2)
-    kept = [F.col(f"{side}.{c}").alias(f"{c}_{side}") for side in "ab" for c in ("node", "box", "one")]
-    both = ["node_a", "node_b"]
-
-    boxes, level, linked = _boxes(crowds, 0), 0, None
-    found = _meet(boxes, boxes, NEAR_KM + CELL_KM, 2 * NEAR_MICROS, "low_").where(F.col("a.node") < F.col("b.node"))
-    while True:
-        met = found.where(may_link).select(*kept, (F.col("a.n") * F.col("b.n")).alias("pairs")).checkpoint(eager=True)
-        shown = met.where(_near("one_a", "one_b")).select(*both).distinct()
-        linked = (linked.unionByName(shown) if linked else shown).checkpoint(eager=True)
-        unclear = met.drop("one_a", "one_b").join(linked, both, "left_anti")
-        events = _cut(crowds, level)
-        in_box = lambda name, side: (F.col(f"{name}.node") == F.col(f"node_{side}")) & (F.col(f"{name}.box") == F.col(f"box_{side}"))
-        compared = unclear.where(F.col("pairs") <= pairs).join(events.alias("p"), in_box("p", "a")).join(events.alias("q"), in_box("q", "b"))
-        linked = linked.unionByName(compared.where(_near("p", "q")).select(*both).distinct()).checkpoint(eager=True)
-        large = unclear.where(F.col("pairs") > pairs).join(linked, both, "left_anti").checkpoint(eager=True)
-        if large.isEmpty():
-            return linked.toDF("a", "b")
-        level += 1
-        boxes = _boxes(crowds, level)
-        inside = lambda side: (F.col(f"{side}.node") == F.col(f"node_{side}")) & (F.col(f"{side}.outer") == F.col(f"box_{side}"))
-        found = large.join(boxes.alias("a"), inside("a")).join(boxes.alias("b"), inside("b"))
+    latitude, longitude = F.radians("latitude"), F.radians("longitude")
+    # a straight line is never longer than the way over the ground, and has no date line or poles
+    at = {"x": EARTH_KM * F.cos(latitude) * F.cos(longitude), "y": EARTH_KM * F.cos(latitude) * F.sin(longitude), "z": EARTH_KM * F.sin(latitude)}
+    placed = placed.withColumns({c: v / NEAR_KM for c, v in at.items()} | {"t": F.unix_micros("time") / NEAR_MICROS}).where("NOT isnan(x + y + z)")
+    tiles, cut = None, None
+    for level in range(HALVINGS + 1):
+        width = TILE / 2**level
+        own = [F.floor(F.col(c) / width) for c in AXES]
+        inside = placed if cut is None else placed.join(F.broadcast(cut), _key([F.floor(F.col(c) / width / 2) for c in AXES], level - 1) == F.col("cut"), "left_semi")
+        # a tile is cut only if it holds many events, so there are few of them
+        crowded = inside.groupBy(_key(own, level).alias("cut")).count().where(F.col("count") > most).select("cut")
+        crowded = crowded.checkpoint(eager=True) if level < HALVINGS else crowded.limit(0)
+        around = placed
+        for c in AXES:
+            ends = [F.floor((F.col(c) + side * 2.000001) / width) for side in (-1, 1)]
+            around = around.withColumn(f"b{c}", F.explode(F.sequence(*ends)))
+        boxes = [F.col(f"b{c}") for c in AXES]
+        if cut is not None:
+            around = around.join(F.broadcast(cut), _key([F.floor(b / 2) for b in boxes], level - 1) == F.col("cut"), "left_semi")
+        home, alone = F.lit(True), F.lit(True)
+        for c, box, o in zip(AXES, boxes, own):
+            home &= box == o
+            alone &= (F.floor((F.col(c) - 2.000001) / width) == o) & (F.floor((F.col(c) + 2.000001) / width) == o)
+        side = F.when(home & alone, ALONE).when(home, SHARED).otherwise(AROUND).cast("byte").alias("side")
+        around = around.select(_key(boxes, level).alias("tile"), side, "id", F.unix_micros("time").alias("micros"), "mag", "latitude", "longitude")
+        last = level == HALVINGS or crowded.isEmpty()
+        whole = around if last else around.join(F.broadcast(crowded), F.col("tile") == F.col("cut"), "left_anti")
+        tiles = tiles.unionByName(whole) if tiles else whole
+        if last:
+            return tiles
+        cut = crowded
+
+
+def _key(boxes: list[Column], level: int) -> Column:
+    """One number for a tile: its place on each axis and how often it was halved."""
+    x, y, z, t = boxes
+    key = t
+    for place in (x, y, z):
+        key = key * 1024 + place + 512
+    return key * 8 + level
+
+
+def _parts_of_tile(rows: pa.Table, pairs: int) -> pa.Table:
+    """The events of a tile that belong to swarms, each with the ``part`` of a swarm that is seen here.
+
+    A part is named by its smallest dense id. Further rows name the part of each ``cell`` that
+    other tiles see too.
+    """
+    if pc.min(rows["side"]).as_py() == AROUND:
+        return PARTS.empty_table()
+    latitude, longitude = (np.radians(rows[c].to_numpy()) for c in ("latitude", "longitude"))
+    km = EARTH_KM * np.array([np.cos(latitude) * np.cos(longitude), np.cos(latitude) * np.sin(longitude), np.sin(latitude)])
+    micros = rows["micros"].to_numpy()
+    named = micros // NEAR_MICROS
+    for c in km:
+        named = named * 4096 + np.floor(c / CELL_KM).astype(np.int64) + 2048
+    order = np.argsort(named, kind="stable")
+    side, micros, latitude, longitude, named = (c[order] for c in (rows["side"].to_numpy(), micros, latitude, longitude, named))
+    cosine, at = np.cos(latitude), np.array([*km[:, order] / NEAR_KM, (micros - micros[0]) / NEAR_MICROS])
+    names, first, cell, size = np.unique(named, return_index=True, return_inverse=True, return_counts=True)
+    crowded = size > NEAR_EVENTS
+
+    def near(i: np.ndarray, j: np.ndarray) -> np.ndarray:
+        haversine = np.sin((latitude[i] - latitude[j]) / 2) ** 2 + cosine[i] * cosine[j] * np.sin((longitude[i] - longitude[j]) / 2) ** 2
+        return (haversine <= np.sin(NEAR_KM / EARTH_KM / 2) ** 2) & (np.abs(micros[i] - micros[j]) <= NEAR_MICROS)
+
+    # events of cells with few events, with those near them; one event stands for all of a crowded cell
+    others, close = np.where(crowded[cell], NEAR_EVENTS, 0), [np.zeros((2, 0), np.int64)]
+    a, b = _cells_around(names)
+    few = ~(crowded[a] & crowded[b])
+    for i, j in _compared(first, size, np.where(crowded[a], b, a)[few], np.where(crowded[a], a, b)[few], pairs):
+        met = (cell[i] != cell[j]) | (i < j)
+        i, j = i[met], j[met]
+        met = near(i, j)
+        i, j = i[met], j[met]
+        others += np.bincount(i, minlength=len(cell)) + np.bincount(j, minlength=len(cell))
+        many = crowded[cell[j]]
+        close += [np.array([i[~many], j[~many]]), np.unique(np.array([i[many], first[cell[j[many]]]]), axis=1)]
+    dense = others >= NEAR_EVENTS
+    i, j = np.concatenate(close, axis=1)
+    both = dense[i] & dense[j]
+    part = _joined(np.arange(len(names)), cell[i[both]], cell[j[both]])
+    part = _join_crowded(part, a[~few], b[~few], first, size, at, near, pairs)[cell]
+
+    # events that are not dense belong to the parts of the dense ones near them
+    edge = np.concatenate([np.array([i, part[j]])[:, ~dense[i] & dense[j]], np.array([j, part[i]])[:, ~dense[j] & dense[i]]], axis=1)
+    edge = np.unique(edge[:, side[edge[0]] != AROUND], axis=1)
+    own = np.flatnonzero(dense & (side != AROUND))
+    shown = np.flatnonzero(dense & (side != ALONE))
+    shown = shown[np.unique(cell[shown], return_index=True)[1]]
+
+    ids = rows["id"].combine_chunks().take(pa.array(order))
+    by_id = pc.sort_indices(ids.filter(pa.array(dense))).to_numpy()
+    by_id = np.flatnonzero(dense)[by_id]
+    parts, least = np.unique(part[by_id], return_index=True)
+    name = lambda p: ids.take(pa.array(by_id[least[np.searchsorted(parts, p)]] if len(p) else p))
+    chosen = np.concatenate([own, edge[0]])
+    members = rows.select(["id", "micros", "mag"]).take(pa.array(order[chosen]))
+    flags, none = pa.array(np.arange(len(chosen)) < len(own)), lambda n, *names: [pa.nulls(n, PARTS.field(c).type) for c in names]
+    members = pa.table([name(np.concatenate([part[own], edge[1]])), *members.columns, flags, *none(len(chosen), "cell")], schema=PARTS)
+    return pa.concat_tables([members, pa.table([name(part[shown]), *none(len(shown), "id", "t", "mag", "dense"), pa.array(named[shown])], schema=PARTS)])
+
+
+def _cells_around(names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of cells that may hold events near each other, each pair once, and each cell with itself."""
+    found = []
+    for t, x, y in ((t, x, y) for t in (0, 1) for x in range(-2, 3) for y in range(-2, 3) if (t, x, y) >= (0, 0, 0)):
+        ahead = names + (t * 4096 + x) * 4096**2 + y * 4096
+        low = np.searchsorted(names, ahead - (2 if (t, x, y) > (0, 0, 0) else 0))
+        n = np.searchsorted(names, ahead + 2, "right") - low
+        a = np.repeat(np.arange(len(names)), n)
+        found.append((a, np.arange(len(a)) - np.repeat(np.cumsum(n) - n - low, n)))
+    return tuple(np.concatenate(c) for c in zip(*found))
+
+
+def _compared(first: np.ndarray, size: np.ndarray, a: np.ndarray, b: np.ndarray, pairs: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All pairs of an event of a cell ``a`` and one of the cell ``b`` beside it, about ``pairs`` at a time."""
+    ends = np.cumsum(size[a] * size[b])
+    start = 0
+    while start < len(a):
+        done = ends[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(ends, done + pairs, "right")))
+        n = size[a[start:end]] * size[b[start:end]]
+        of = np.repeat(np.arange(start, end), n)
+        k = np.arange(len(of)) - np.repeat(np.cumsum(n) - n, n)
+        yield first[a[of]] + k // size[b[of]], first[b[of]] + k % size[b[of]]
+        start = end
+
+
+def _joined(part: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``part`` after the parts of ``a`` and ``b`` are joined, for each pair of cells."""
+    while len(a):
+        low, high = np.minimum(part[a], part[b]), np.maximum(part[a], part[b])
+        np.minimum.at(part, high, low)
+        while (part[part] != part).any():
+            part = part[part]
+        apart = part[a] != part[b]
+        a, b = a[apart], b[apart]
+    return part
+
+
+def _join_crowded(part: np.ndarray, a: np.ndarray, b: np.ndarray, first: np.ndarray, size: np.ndarray, at: np.ndarray, near: Callable, pairs: int) -> np.ndarray:
+    """``part`` after crowded cells with events near each other are joined; ``at`` has the position of each event.
+
+    A few events of each cell show most links. Only cells that are still apart then are compared whole.
+    """
+    few = np.minimum(size, NEAR_EVENTS)
+    of = np.zeros(at.shape[1], np.int64)
+    for n in range(NEAR_EVENTS):
+        of[first[few > n] + n] = np.flatnonzero(few > n)
+    for i, j in _compared(first, few, a, b, pairs):
+        met = near(i, j)
+        part = _joined(part, of[i[met]], of[j[met]])
+    apart = part[a] != part[b]
+    for x, y in zip(a[apart], b[apart]):
+        if part[x] == part[y]:
+            continue
+        i, j = (np.arange(first[c], first[c] + size[c]) for c in (x, y))
+        for _ in range(2):  # only events within reach of the box around the others
+            low, high = at[:, j].min(axis=1, initial=np.inf) - 1.000001, at[:, j].max(axis=1, initial=-np.inf) + 1.000001
+            i, j = j, i[((at[:, i].T >= low) & (at[:, i].T <= high)).all(axis=1)]
+        step = max(1, pairs // max(1, len(j)))
+        if any(near(np.repeat(i[k : k + step], len(j)), np.tile(j, len(i[k : k + step]))).any() for k in range(0, len(i), step)):
+            part = _joined(part, np.array([x]), np.array([y]))
+    return part

@@ -57,6 +57,27 @@ def test_an_event_between_two_swarms_belongs_to_both(spark):
     assert len(members) == 12
 
 
+def field(events, days, degrees):
+    """Events spread evenly over a square at the date line, made up for the test."""
+    pick = random.Random(3)
+    return [(f"f{n:05}", pick.uniform(0, 24 * days), pick.uniform(0, degrees), (180 + pick.uniform(0, degrees)) % 360 - degrees / 2, 1.0) for n in range(events)]
+
+
+def test_small_tiles_show_the_same_swarms(spark):
+    rows = field(1000, 12, 2.5)
+    whole, cut = ({tuple(r) for r in found(spark, rows, **options).collect()} for options in ({}, {"tile_events": 20}))
+    assert len({r[0] for r in whole}) > 10 and cut == whole
+
+
+def test_stored_rows_do_not_follow_the_number_of_neighbours(spark):
+    """Every event has dozens of others near it, of which no list may be stored."""
+    folder = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir")
+    stored = lambda: sum(os.path.getsize(os.path.join(at, name)) for at, _, names in os.walk(folder.removeprefix("file:")) for name in names)
+    before = stored()
+    assert found(spark, field(6000, 5, 2.5)).count() > 5900
+    assert stored() - before < 6000 * 400
+
+
 def test_rows_without_time_or_place_and_no_rows(spark):
     rows = [(f"e{n}", 0, 1.0, 1.0, None) for n in range(4)] + [("x", None, 1.0, 1.0, 1.0), ("y", 0, None, 1.0, 1.0)]
     assert found(spark, rows).collect() == []
